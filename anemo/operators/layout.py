@@ -49,3 +49,30 @@ def write_by_date(
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
+
+
+def select_dates(df: DataFrame, dates=None, by: str = "date") -> DataFrame:
+    """Rows whose ``by`` value is one of ``dates`` (None in the list selects nulls).
+
+    ``dates=None`` selects every row, null dates included.
+    """
+    if dates is None:
+        return df
+    values = [d for d in dates if d is not None]
+    cond = F.col(by).isin(*values) if values else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col(by).isNull()
+    return df.where(cond)
+
+
+def compact_table(source: DataFrame, destination: str, dates=None, max_records: int = 1_000_000,
+                  fmt: str = "parquet", by: str = "date") -> None:
+    """Rewrite the selected dates of a table into few large files elsewhere.
+
+    Readers of a stream sink trust its log and ignore files written beside
+    it, so compaction always writes to a separate location.  Dynamic
+    partition overwrite replaces only the selected dates on a rerun; the
+    source is only read.
+    """
+    write_by_date(select_dates(source, dates, by), destination, by, max_records, mode="overwrite", fmt=fmt,
+                  dynamic_overwrite=True)

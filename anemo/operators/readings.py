@@ -84,15 +84,15 @@ def bronze_rows(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return readings.select(*keep, *cols)
 
 
-def bronze_table_rows(turbine: DataFrame, weather: DataFrame) -> DataFrame:
+def bronze_table_rows(turbine: DataFrame, weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Stored turbine and weather rows in the side-by-side bronze layout."""
     t = turbine.select(
-        F.lit(TURBINE_TABLE).alias("table"), "date", "timestamp", "deviceId", "rpm", "angle",
+        *keep, F.lit(TURBINE_TABLE).alias("table"), "date", "timestamp", "deviceId", "rpm", "angle",
         *[F.lit(None).cast(dt).alias(c) for c, dt in
           [("temperature", "double"), ("humidity", "double"), ("windspeed", "double"), ("winddirection", "string")]],
     )
     w = weather.select(
-        F.lit(WEATHER_TABLE).alias("table"), "date", "timestamp", "deviceId",
+        *keep, F.lit(WEATHER_TABLE).alias("table"), "date", "timestamp", "deviceId",
         F.lit(None).cast("double").alias("rpm"), F.lit(None).cast("double").alias("angle"),
         "temperature", "humidity", "windspeed", "winddirection",
     )

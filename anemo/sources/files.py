@@ -42,3 +42,19 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType, max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
+
+
+def date_range_scan(spark: SparkSession, location: str, first, last, schema: StructType | None = None,
+                    fmt: str = "parquet", by: str = "date") -> DataFrame:
+    """Rows of a date-partitioned location whose date lies in [first, last].
+
+    The filter is on the partition column, so only the directories of the
+    requested dates are listed and read; null dates are excluded.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(location)
+    return df.where(F.col(by).between(F.lit(first).cast("date"), F.lit(last).cast("date")))

@@ -50,7 +50,7 @@ def norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("b", bytes(v).hex())
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):

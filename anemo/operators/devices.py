@@ -135,3 +135,20 @@ def declared_keys(types: Sequence[DeviceType]) -> list[str]:
         keys.update(t.required_keys)
         keys.update(t.signal_names)
     return sorted(keys)
+
+
+def type_reading_schema(t: DeviceType) -> str:
+    """The parse schema of one device type: time, id and its typed signals."""
+    signals = ", ".join(f"`{name}` {dtype}" for name, dtype in t.signals)
+    return "`timestamp` timestamp, `deviceId` string" + (f", {signals}" if signals else "")
+
+
+def table_columns(t: DeviceType) -> list[str]:
+    """Stored column order of a type's bronze table.
+
+    The weather table keeps its historical order (date, deviceId, timestamp,
+    signals); every other table stores date, timestamp, deviceId, signals.
+    """
+    if t.target_table == "weather_raw":
+        return ["date", "deviceId", "timestamp", *t.signal_names]
+    return ["date", "timestamp", "deviceId", *t.signal_names]

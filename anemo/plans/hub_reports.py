@@ -481,3 +481,8 @@ BATCH_SIZE_PROFILE_SQL = f"""SELECT decode(key) AS key, count(*) AS messages,
        max(octet_length(value)) AS max_value_bytes,
        count(*) FILTER (WHERE octet_length(value) > 262144) AS oversize_messages
 FROM hub_records GROUP BY 1"""
+
+
+HEADER_VIEW_SQL = f"""SELECT partition, "offset", decode(value) AS value, timestamp, headers,
+       strftime({sql_enqueued_time()}, '%Y-%m-%d %H:%M:%S') AS enqueuedtime
+FROM hub_records"""

@@ -263,3 +263,51 @@ def date_partitioned_append(spark: SparkSession, folder: str, path: str | None =
     query = partitioned_sink(stream, target, ck, fmt, trigger or AVAILABLE_NOW)
     await_queries([query])
     return spark.read.format(fmt).schema(WEATHER_SCHEMA).load(target).select(*WEATHER_SCHEMA.fieldNames())
+
+
+def strict_routing_with_rejects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Route each record by the registered type its payload matches.
+
+    Matched readings go to their type's target table, partitioned by date;
+    records matching no type (null, empty, malformed, arrays, unknown
+    shapes) go to a rejects table with their raw value, partition, offset
+    and record time.  Every record lands in exactly one place; the returned
+    rows are the routing decision per record.
+    """
+    from anemo.functions.payload import JSON_OPTIONS, partition_date
+    from anemo.operators.devices import table_columns, type_reading_schema
+    from anemo.schemas import REJECTS_TABLE
+    from pyspark import StorageLevel
+
+    types = load_device_types(table(spark, folder, "device_types"))
+    layout = StoreLayout(root or run_folder(spark, "strict-routing"))
+    hub = table(spark, folder, "hub_records").withColumn("payload", decode_payload("value"))
+    routed = match_device_type(hub, types, "payload").withColumn(
+        "target_table", F.coalesce(F.col("target_table"), F.lit(REJECTS_TABLE))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for t in types:
+            rows = routed.where(F.col("device_type") == t.type_name).withColumn(
+                "reading", F.from_json("payload", type_reading_schema(t), JSON_OPTIONS)
+            ).select("reading.*").withColumn("date", partition_date("timestamp"))
+            rows.select(*table_columns(t)).write.mode("append").partitionBy("date").parquet(layout.table(t.target_table))
+        rejects = routed.where(F.col("device_type").isNull()).select("partition", "offset", "timestamp", "value")
+        rejects.write.mode("append").parquet(layout.table(REJECTS_TABLE))
+        decision = routed.select("partition", "offset", F.col("device_type").alias("type_name"), "target_table")
+        return _materialise(spark, decision, layout.table("routing"))
+    finally:
+        routed.unpersist()
+
+
+def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+STRICT_ROUTING_WITH_REJECTS_SQL = """WITH src AS (SELECT partition, "offset", decode(value) AS txt, row_number() OVER () AS rid FROM hub_records),
+obj AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'OBJECT'
+                      THEN json_keys(try_cast(txt AS JSON)) END AS keys FROM src),
+m AS (SELECT rid, arg_min(d.type_name, d.priority) AS type_name, arg_min(d.target_table, d.priority) AS target_table
+      FROM obj JOIN device_types d ON obj.keys IS NOT NULL AND list_has_all(obj.keys, d.required_keys) GROUP BY rid)
+SELECT partition, "offset", m.type_name, coalesce(m.target_table, 'rejects') AS target_table FROM obj LEFT JOIN m USING (rid)"""

@@ -40,9 +40,20 @@ def plan_files(df: DataFrame, by: str = "date", max_records: int = 1_000_000) ->
 
 def write_by_date(
     df: DataFrame, path: str, by: str = "date", max_records: int = 1_000_000, mode: str = "append",
-    fmt: str = "parquet", dynamic_overwrite: bool = False,
+    fmt: str = "parquet", dynamic_overwrite: bool = False, stable_input: bool = True,
 ) -> None:
-    """Write ``df`` partitioned by ``by``, ceil(n / max_records) files per value."""
+    """Write ``df`` partitioned by ``by``, ceil(n / max_records) files per value.
+
+    File numbering reads the input twice and relies on both reads seeing the
+    same rows in the same input partitions, which holds for a file scan.
+    Pass ``stable_input=False`` for any other input (a shuffle, a union of
+    streams): it is then checkpointed first to the shared checkpoint folder.
+    """
+    if not stable_input:
+        from anemo.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     columns = df.columns
     planned = plan_files(df, by, max_records).repartition(F.col(by), F.col("_file")).select(*columns)
     writer = planned.write.format(fmt).mode(mode).partitionBy(by).option("maxRecordsPerFile", max_records)
@@ -66,7 +77,7 @@ def select_dates(df: DataFrame, dates=None, by: str = "date") -> DataFrame:
 
 
 def compact_table(source: DataFrame, destination: str, dates=None, max_records: int = 1_000_000,
-                  fmt: str = "parquet", by: str = "date") -> None:
+                  fmt: str = "parquet", by: str = "date", stable_input: bool = True) -> None:
     """Rewrite the selected dates of a table into few large files elsewhere.
 
     Readers of a stream sink trust its log and ignore files written beside
@@ -75,4 +86,4 @@ def compact_table(source: DataFrame, destination: str, dates=None, max_records:
     source is only read.
     """
     write_by_date(select_dates(source, dates, by), destination, by, max_records, mode="overwrite", fmt=fmt,
-                  dynamic_overwrite=True)
+                  dynamic_overwrite=True, stable_input=stable_input)

@@ -21,18 +21,19 @@ TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\
 PAYLOAD_CLASSES = ("null", "empty", "array", "malformed", "no_device", "no_time", "type_error", "ok")
 
 
-def payload_class(payload: Column | str = "value") -> Column:
+def payload_class(payload: Column | str = "value", parsed: Column | None = None,
+                  kind: Column | None = None) -> Column:
     """The first problem class that applies to a payload, or 'ok'.
 
     null, empty, array (a valid JSON array), malformed (anything but a valid
     JSON object), no_device (no string 'deviceId'), no_time (no readable
     'timestamp' text), type_error (a numeric signal holding something other
-    than a number or null), else ok.
+    than a number or null), else ok.  ``parsed`` is the payload already
+    parsed as a variant; pass a column so the text is parsed only once.
     """
     raw = F.col(payload) if isinstance(payload, str) else payload
-    text = decode_payload(raw)
-    v = as_variant(text)
-    kind = variant_kind(v)
+    v = parsed if parsed is not None else as_variant(decode_payload(raw))
+    kind = kind if kind is not None else variant_kind(v)
     ts_type = field_type(v, "timestamp")
     ts_text = F.variant_get(v, "$.timestamp", "string")
     time_ok = (ts_type == "STRING") & ts_text.rlike(TIME_TEXT_PATTERN) & F.try_to_timestamp(
@@ -56,7 +57,9 @@ def payload_class(payload: Column | str = "value") -> Column:
 
 
 def classify_payloads(hub: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp", "value")) -> DataFrame:
-    return hub.select(*keep, payload_class("value").alias("class"))
+    """Each record with its payload class; the payload is parsed once."""
+    parsed = hub.withColumn("_v", as_variant(decode_payload("value"))).withColumn("_kind", variant_kind(F.col("_v")))
+    return parsed.select(*keep, payload_class("value", F.col("_v"), F.col("_kind")).alias("class"))
 
 
 def redelivered_records(hub: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def bronze_compaction(spark: SparkSession, folder: str, dates=None, max_records:
     order.
     """
     target = destination or f"{run_folder(spark, 'compacted')}/turbine"
-    compact_table(_turbine(spark, folder), target, dates, max_records)
+    compact_table(table(spark, folder, "turbine_landed", spread_rows=False), target, dates, max_records)
     stored = spark.read.schema(TURBINE_SCHEMA).parquet(target).select(*TURBINE_COLUMNS)
     return select_dates(stored, dates)
 
@@ -153,7 +153,8 @@ def clustered_date_write(spark: SparkSession, folder: str, max_records: int = 1_
                          path: str | None = None) -> DataFrame:
     """Write the weather table grouped by date into few large files per date."""
     target = path or f"{run_folder(spark, 'clustered')}/weather"
-    write_by_date(_weather(spark, folder), target, "date", max_records, mode="overwrite")
+    write_by_date(table(spark, folder, "weather_landed", spread_rows=False), target, "date", max_records,
+                  mode="overwrite")
     return spark.read.schema(WEATHER_SCHEMA).parquet(target).select(*WEATHER_COLUMNS)
 
 

@@ -8,7 +8,22 @@ from anemo.session import use_utc
 from anemo.sources.files import read_table
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer input splits.
+
+    Parsing payloads is CPU-bound; a table stored as one large row group is
+    a single split, so it would otherwise be parsed by one task.  Inputs
+    with at least as many splits as cores are left as they are, so large
+    tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read one table of the folder, with the session pinned to UTC."""
     use_utc(spark)
-    return read_table(spark, folder, name)
+    df = read_table(spark, folder, name)
+    return spread(df) if spread_rows else df

@@ -344,7 +344,7 @@ FROM parsed WHERE r_date IS NOT NULL AND r_date < CAST(timestamp AS DATE)"""
 
 def device_schema_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's first matching registered device type, or null."""
-    types = load_device_types(table(spark, folder, "device_types"))
+    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
     hub = _hub(spark, folder).select("partition", "offset", decode_payload("value").alias("payload"))
     return match_device_type(hub, types).select("partition", "offset", "device_type")
 
@@ -373,7 +373,7 @@ SELECT deviceId, json_key, count(*) AS messages FROM k GROUP BY 1, 2"""
 
 def unregistered_signal_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level payload keys that no registered device type declares."""
-    types = load_device_types(table(spark, folder, "device_types"))
+    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
     return profiles.unregistered_keys(_hub(spark, folder), declared_keys(types))
 
 

@@ -183,7 +183,7 @@ def key_value_signal_stream(spark: SparkSession, folder: str, root: str | None =
     Types come from the registry; unmatched records give no rows.  The rows
     are appended to a key-value table with its own checkpoint.
     """
-    types = load_device_types(table(spark, folder, "device_types"))
+    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
     layout = StoreLayout(root or run_folder(spark, "key-value"))
     hub = hub_stream(spark, folder).withColumn("payload", decode_payload("value"))
     matched = match_device_type(hub, types, "payload")
@@ -279,7 +279,7 @@ def strict_routing_with_rejects(spark: SparkSession, folder: str, root: str | No
     from anemo.schemas import REJECTS_TABLE
     from pyspark import StorageLevel
 
-    types = load_device_types(table(spark, folder, "device_types"))
+    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
     layout = StoreLayout(root or run_folder(spark, "strict-routing"))
     hub = table(spark, folder, "hub_records").withColumn("payload", decode_payload("value"))
     routed = match_device_type(hub, types, "payload").withColumn(

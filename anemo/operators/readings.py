@@ -26,8 +26,13 @@ from anemo.schemas import (
 
 
 def with_reading(df: DataFrame, payload: str = "value", name: str = "reading") -> DataFrame:
-    """Add the parsed payload as a struct column, keeping the envelope."""
-    return df.withColumn(name, parse_reading(decode_payload(payload)))
+    """Add the parsed payload as a struct column, keeping the envelope.
+
+    The parse is a generator over a one-element array, so every record is
+    parsed exactly once: a filter on a parsed field stays above it instead
+    of being pushed down with a second copy of the parser.
+    """
+    return df.select("*", F.explode(F.array(parse_reading(decode_payload(payload)))).alias(name))
 
 
 def reading_columns(reading: str = "reading") -> list[Column]:

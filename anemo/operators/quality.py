@@ -70,16 +70,32 @@ def redelivered_records(hub: DataFrame) -> DataFrame:
 def resent_payloads(hub: DataFrame) -> DataFrame:
     """Identical payload bytes from one key stored at more than one offset.
 
-    Copies of one record (same partition and offset) count once.  Partial
-    aggregation first collapses copies per identity, then sends per payload.
+    Copies of one record (same partition and offset) count once.  The counting
+    runs on a SHA-256 digest of the payload, so the large payloads are not
+    shuffled to find the resends; only payloads that were resent are fetched
+    afterwards, by a semi join on (key, digest) whose strategy Spark picks
+    from the runtime size of the resent set.
     """
-    sent = hub.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    identities = sent.groupBy("key", "value", "partition", "offset").agg(F.min("timestamp").alias("ts"))
-    return identities.groupBy("key", "value").agg(
+    sent = hub.where(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn(
+        "_digest", F.sha2("value", 256)
+    )
+    identities = sent.groupBy("key", "_digest", "partition", "offset").agg(F.min("timestamp").alias("ts"))
+    resent = identities.groupBy("key", "_digest").agg(
         F.count(F.lit(1)).alias("sends"),
         F.min("ts").alias("first_offset_time"),
         F.max("ts").alias("last_offset_time"),
     ).where(F.col("sends") >= 2)
+    r = resent.alias("r")
+    s = sent.select("key", "_digest", "value").alias("s")
+    on = F.col("s.key").eqNullSafe(F.col("r.key")) & (F.col("s._digest") == F.col("r._digest"))
+    payloads = s.join(r.select("key", "_digest"), on, "left_semi").groupBy("key", "_digest").agg(
+        F.any_value("value").alias("value")
+    )
+    p = payloads.alias("p")
+    on2 = F.col("p.key").eqNullSafe(F.col("r.key")) & (F.col("p._digest") == F.col("r._digest"))
+    return p.join(r, on2).select(
+        F.col("p.key").alias("key"), F.col("p.value").alias("value"), "sends", "first_offset_time", "last_offset_time"
+    )
 
 
 def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

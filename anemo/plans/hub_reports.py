@@ -410,21 +410,22 @@ def corrupt_payload_report(spark: SparkSession, folder: str, quarantine: str | N
     """Count payloads per problem class and quarantine every bad record.
 
     Bad records (every class but 'ok') are written with partition, offset,
-    record time, raw value and class to ``quarantine`` (a fresh run folder
-    when not given); the counts are computed from the same classified rows.
+    record time, raw value and class to ``quarantine``, a new location (a
+    fresh run folder when not given).
     """
     from anemo.session import run_folder
 
-    classified = quality.classify_payloads(_hub(spark, folder)).persist()
-    try:
-        target = quarantine or run_folder(spark, "quarantine")
-        classified.where(F.col("class") != "ok").write.mode("append").partitionBy("class").parquet(target)
-        counts = classified.groupBy("class").agg(F.count(F.lit(1)).alias("records"))
-        # One row per payload class: a fixed, small number of rows.
-        rows = counts.collect()
-    finally:
-        classified.unpersist()
-    return spark.createDataFrame(rows, counts.schema)
+    target = quarantine or run_folder(spark, "quarantine")
+    classified = quality.classify_payloads(_hub(spark, folder))
+    classified.where(F.col("class") != "ok").write.mode("errorifexists").partitionBy("class").parquet(target)
+    # The quarantine holds every bad record, so the bad counts come from it and
+    # 'ok' is the rest of the table; the capture is classified only once.
+    stored = spark.read.parquet(target)
+    bad = stored.groupBy("class").agg(F.count(F.lit(1)).alias("records"))
+    total = table(spark, folder, "hub_records", spread_rows=False).count()
+    bad_total = stored.count()
+    ok = spark.createDataFrame([("ok", total - bad_total)], "class string, records bigint").where("records > 0")
+    return bad.select(F.col("class").cast("string"), "records").unionByName(ok)
 
 
 CORRUPT_PAYLOAD_CLASSES_SQL = """WITH t AS (SELECT value, decode(value) AS txt FROM hub_records),

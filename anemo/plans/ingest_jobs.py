@@ -271,32 +271,19 @@ def strict_routing_with_rejects(spark: SparkSession, folder: str, root: str | No
     Matched readings go to their type's target table, partitioned by date;
     records matching no type (null, empty, malformed, arrays, unknown
     shapes) go to a rejects table with their raw value, partition, offset
-    and record time.  Every record lands in exactly one place; the returned
-    rows are the routing decision per record.
+    and record time.  All tables are written by one job, as one dataset
+    partitioned by table and date, so every record lands in exactly one
+    place, atomically, and the capture is read once.  Returns the routing
+    decision per record, read back from what was written.
     """
-    from anemo.functions.payload import JSON_OPTIONS, partition_date
-    from anemo.operators.devices import table_columns, type_reading_schema
-    from anemo.schemas import REJECTS_TABLE
-    from pyspark import StorageLevel
+    from anemo.streaming.routing import route_by_type
 
     types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
-    layout = StoreLayout(root or run_folder(spark, "strict-routing"))
-    hub = table(spark, folder, "hub_records").withColumn("payload", decode_payload("value"))
-    routed = match_device_type(hub, types, "payload").withColumn(
-        "target_table", F.coalesce(F.col("target_table"), F.lit(REJECTS_TABLE))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for t in types:
-            rows = routed.where(F.col("device_type") == t.type_name).withColumn(
-                "reading", F.from_json("payload", type_reading_schema(t), JSON_OPTIONS)
-            ).select("reading.*").withColumn("date", partition_date("timestamp"))
-            rows.select(*table_columns(t)).write.mode("append").partitionBy("date").parquet(layout.table(t.target_table))
-        rejects = routed.where(F.col("device_type").isNull()).select("partition", "offset", "timestamp", "value")
-        rejects.write.mode("append").parquet(layout.table(REJECTS_TABLE))
-        decision = routed.select("partition", "offset", F.col("device_type").alias("type_name"), "target_table")
-        return _materialise(spark, decision, layout.table("routing"))
-    finally:
-        routed.unpersist()
+    location = f"{root or run_folder(spark, 'strict-routing')}/routed"
+    routed = route_by_type(table(spark, folder, "hub_records"), types)
+    routed.write.mode("errorifexists").partitionBy("target_table", "date").parquet(location)
+    stored = spark.read.parquet(location)
+    return stored.select("partition", "offset", "type_name", F.col("target_table").cast("string"))
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

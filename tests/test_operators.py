@@ -262,3 +262,25 @@ def test_anomaly_model_flags_held_out_spikes(spark, odd):
     assert all(r["is_anomaly"] for r in scored_bad)
     false_rate = scored_normal.where("is_anomaly").count() / max(scored_normal.count(), 1)
     assert false_rate < 0.02
+
+
+def test_strict_routing_tables_cover_every_record(spark, odd):
+    from anemo.operators.devices import load_device_types
+    from anemo.plans import ingest_jobs
+    from anemo.streaming.routing import routed_table
+
+    root = run_folder(spark, "routing-test")
+    decision = ingest_jobs.strict_routing_with_rejects(spark, odd, root=root)
+    types = load_device_types(read_table(spark, odd, "device_types"))
+    location = f"{root}/routed"
+    parts = {t.target_table: routed_table(spark, location, t) for t in types}
+    rejects = routed_table(spark, location, None)
+    total = read_table(spark, odd, "hub_records").count()
+    assert decision.count() == total
+    assert sum(p.count() for p in parts.values()) + rejects.count() == total
+    assert parts["turbine_raw"].columns == ["date", "timestamp", "deviceId", "rpm", "angle"]
+    assert parts["weather_raw"].columns == ["date", "deviceId", "timestamp", "temperature", "humidity", "windspeed",
+                                            "winddirection"]
+    assert rejects.columns == ["partition", "offset", "timestamp", "value"]
+    by_table = {r["target_table"]: r["count"] for r in decision.groupBy("target_table").count().collect()}
+    assert by_table["rejects"] == rejects.count()

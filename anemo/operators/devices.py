@@ -84,8 +84,10 @@ def matched_type(keys: Column, types: Sequence[DeviceType], attribute: str = "ty
 
 def match_device_type(df: DataFrame, types: Sequence[DeviceType], text: Column | str = "payload") -> DataFrame:
     """Add ``device_type`` and ``target_table`` from the payload's keys."""
+    from anemo.operators.computed import with_computed
+
     keys = object_keys(as_col(text))
-    return df.withColumn("_keys", keys).withColumns(
+    return with_computed(df, "_keys", keys).withColumns(
         {
             "device_type": matched_type(F.col("_keys"), types, "type_name"),
             "target_table": matched_type(F.col("_keys"), types, "target_table"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.jsonshape import array_length, object_keys
 from anemo.functions.payload import decode_payload, parse_reading
+from anemo.operators.computed import with_computed
 
 # The hub rejects messages larger than 256 KB.
 HUB_MESSAGE_LIMIT_BYTES = 262144
@@ -67,10 +68,10 @@ def throughput_per_minute(hub: DataFrame) -> DataFrame:
 def payload_keys(hub: DataFrame) -> DataFrame:
     """Per JSON-object payload: its parsed deviceId and each distinct top-level key."""
     text = decode_payload("value")
-    keys = object_keys(text)
+    keyed = with_computed(hub.select("value"), "keys", object_keys(text))
     dev = parse_reading(text)["deviceId"]
-    return hub.select(dev.alias("deviceId"), keys.alias("keys")).where(F.col("keys").isNotNull()).select(
-        "deviceId", F.explode(F.array_distinct("keys")).alias("json_key")
+    return keyed.where(F.col("keys").isNotNull()).select(
+        dev.alias("deviceId"), F.explode(F.array_distinct("keys")).alias("json_key")
     )
 
 

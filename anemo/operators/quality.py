@@ -11,6 +11,7 @@ from anemo.functions.headers import header_enqueued_time
 from anemo.functions.jsonshape import as_variant, field_type, is_number_type, variant_kind
 from anemo.functions.payload import decode_payload
 from anemo.functions.times import utc_date
+from anemo.operators.computed import with_computed
 
 NUMERIC_SIGNALS = ("temperature", "humidity", "windspeed", "rpm", "angle")
 
@@ -58,8 +59,9 @@ def payload_class(payload: Column | str = "value", parsed: Column | None = None,
 
 def classify_payloads(hub: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp", "value")) -> DataFrame:
     """Each record with its payload class; the payload is parsed once."""
-    parsed = hub.withColumn("_v", as_variant(decode_payload("value"))).withColumn("_kind", variant_kind(F.col("_v")))
-    return parsed.select(*keep, payload_class("value", F.col("_v"), F.col("_kind")).alias("class"))
+    parsed = with_computed(hub, "_v", as_variant(decode_payload("value")))
+    parsed = with_computed(parsed, "_kind", variant_kind(F.col("_v")))
+    return with_computed(parsed, "class", payload_class("value", F.col("_v"), F.col("_kind"))).select(*keep, "class")
 
 
 def redelivered_records(hub: DataFrame) -> DataFrame:
@@ -73,8 +75,8 @@ def resent_payloads(hub: DataFrame) -> DataFrame:
     Copies of one record (same partition and offset) count once.  The counting
     runs on a SHA-256 digest of the payload, so the large payloads are not
     shuffled to find the resends; only payloads that were resent are fetched
-    afterwards, by a semi join on (key, digest) whose strategy Spark picks
-    from the runtime size of the resent set.
+    afterwards, by a join on (key, digest) whose strategy Spark picks from
+    the runtime size of the resent set.
     """
     sent = hub.where(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn(
         "_digest", F.sha2("value", 256)
@@ -88,14 +90,16 @@ def resent_payloads(hub: DataFrame) -> DataFrame:
     r = resent.alias("r")
     s = sent.select("key", "_digest", "value").alias("s")
     on = F.col("s.key").eqNullSafe(F.col("r.key")) & (F.col("s._digest") == F.col("r._digest"))
-    payloads = s.join(r.select("key", "_digest"), on, "left_semi").groupBy("key", "_digest").agg(
-        F.any_value("value").alias("value")
-    )
-    p = payloads.alias("p")
-    on2 = F.col("p.key").eqNullSafe(F.col("r.key")) & (F.col("p._digest") == F.col("r._digest"))
-    return p.join(r, on2).select(
-        F.col("p.key").alias("key"), F.col("p.value").alias("value"), "sends", "first_offset_time", "last_offset_time"
+    matched = s.join(r, on).select(
+        F.col("s.key").alias("key"), F.col("s._digest").alias("_digest"), F.col("s.value").alias("value"),
+        "sends", "first_offset_time", "last_offset_time",
     )
+    return matched.groupBy("key", "_digest").agg(
+        F.any_value("value").alias("value"),
+        F.first("sends").alias("sends"),
+        F.first("first_offset_time").alias("first_offset_time"),
+        F.first("last_offset_time").alias("last_offset_time"),
+    ).drop("_digest")
 
 
 def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anemo.functions.payload import decode_payload, parse_reading, partition_date
+from anemo.operators.computed import with_computed
 from anemo.schemas import (
     BRONZE_COLUMNS,
     READING_FIELDS,
@@ -32,7 +33,7 @@ def with_reading(df: DataFrame, payload: str = "value", name: str = "reading") -
     parsed exactly once: a filter on a parsed field stays above it instead
     of being pushed down with a second copy of the parser.
     """
-    return df.select("*", F.explode(F.array(parse_reading(decode_payload(payload)))).alias(name))
+    return with_computed(df, name, parse_reading(decode_payload(payload)))
 
 
 def reading_columns(reading: str = "reading") -> list[Column]:

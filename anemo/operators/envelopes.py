@@ -51,3 +51,19 @@ def to_envelopes(encoded: DataFrame) -> DataFrame:
     return encoded.select(
         device.cast("binary").alias("key"), body.cast("binary").alias("value"), headers.alias("headers")
     )
+
+
+def envelope_view(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Payload text, record time, headers and the decoded enqueue time as text.
+
+    The enqueue time comes from the ``iothub-enqueuedtime`` header wherever it
+    sits (the last one if repeated), as ``yyyy-MM-dd HH:mm:ss`` UTC.
+    """
+    from anemo.functions.headers import ENQUEUED_TIME_KEY, enqueued_time_text, last_header
+    from anemo.functions.payload import decode_payload
+
+    value = last_header("headers", ENQUEUED_TIME_KEY)["value"]
+    return df.select(
+        *keep, decode_payload("value").alias("value"), "timestamp", "headers",
+        enqueued_time_text(value).alias("enqueuedtime"),
+    )

@@ -16,7 +16,6 @@ from anemo.functions.headers import (
     ALERT_KEYS,
     ENQUEUED_TIME_KEY,
     enqueued_time,
-    enqueued_time_text,
     header_at,
     last_header,
     register_enqueuedtime_function,
@@ -28,6 +27,7 @@ from anemo.operators import latency as lat
 from anemo.operators import metrics, profiles, quality
 from anemo.operators.alerts import threshold_alert
 from anemo.operators.batches import explode_batch
+from anemo.operators.envelopes import envelope_view
 from anemo.operators.devices import declared_keys, load_device_types, match_device_type
 from anemo.operators.ordering import watermark_lateness
 from anemo.operators.readings import flatten_reading, turbine_readings, weather_readings
@@ -175,11 +175,7 @@ FROM hub_records"""
 
 def header_view(spark: SparkSession, folder: str) -> DataFrame:
     """Payload text, record time, headers and the decoded enqueue time as text."""
-    value = last_header("headers", ENQUEUED_TIME_KEY)["value"]
-    return _hub(spark, folder).select(
-        "partition", "offset", decode_payload("value").alias("value"), "timestamp", "headers",
-        enqueued_time_text(value).alias("enqueuedtime"),
-    )
+    return envelope_view(_hub(spark, folder), keep=("partition", "offset"))
 
 
 def header_position_profile(spark: SparkSession, folder: str) -> DataFrame:

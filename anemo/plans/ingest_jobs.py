@@ -20,9 +20,9 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from anemo.functions.payload import decode_payload, parse_reading
 from anemo.operators.batches import explode_batch
 from anemo.operators.devices import load_device_types, match_device_type, typed_signals_key_value
-from anemo.operators.readings import bronze_rows, bronze_table_rows, flatten_reading, reading_columns
+from anemo.operators.readings import bronze_table_rows, flatten_reading, reading_columns
 from anemo.plans.common import table
-from anemo.plans.oracle import parsed_cte
+from anemo.plans.oracle import parsed_cte, reading_fields
 from anemo.schemas import (
     BRONZE_COLUMNS,
     EVENTHUBS_ENVELOPE,
@@ -150,6 +150,10 @@ def landing_then_split(spark: SparkSession, folder: str, root: str | None = None
     return spark.read.schema(LANDING_SCHEMA).parquet(layout.table(LANDING_TABLE)).select(*LANDING_SCHEMA.fieldNames())
 
 
+LANDING_THEN_SPLIT_SQL = """SELECT key, value, topic, partition, "offset", timestamp, timestampType, headers,
+       CAST(timestamp AS DATE) AS arrival_date FROM hub_records"""
+
+
 def batched_message_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Unpack batched payloads into one reading per element, then route them.
 
@@ -177,6 +181,28 @@ PROVENANCE = StructType(
 )
 
 
+_IS_ARRAY = "json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'ARRAY'"
+
+BATCHED_MESSAGE_INGEST_SQL = f"""WITH src AS (SELECT partition, "offset", decode(value) AS txt FROM hub_records),
+arr AS (SELECT partition, "offset", CAST(txt AS JSON) AS a FROM src WHERE {_IS_ARRAY}),
+arr_el AS (SELECT partition, "offset", CAST(i AS INTEGER) AS position, json_extract(a, '$[' || i || ']') AS e
+           FROM (SELECT *, unnest(range(CAST(json_array_length(a) AS BIGINT))) AS i FROM arr)),
+single AS (SELECT partition, "offset", 0 AS position,
+                  CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'OBJECT' THEN try_cast(txt AS JSON) END AS e
+           FROM src WHERE txt IS NULL OR NOT ({_IS_ARRAY})),
+els AS (SELECT partition, "offset", position, CASE WHEN json_type(e) = 'OBJECT' THEN e END AS j FROM arr_el
+        UNION ALL SELECT partition, "offset", position, e AS j FROM single),
+parsed AS (SELECT *, {reading_fields('j')} FROM els)
+SELECT partition, "offset", position,
+       CASE WHEN r_temperature IS NOT NULL THEN 'weather_raw' ELSE 'turbine_raw' END AS "table",
+       r_date AS date, r_timestamp AS timestamp, r_deviceId AS deviceId,
+       CASE WHEN r_temperature IS NULL THEN r_rpm END AS rpm, CASE WHEN r_temperature IS NULL THEN r_angle END AS angle,
+       r_temperature AS temperature, CASE WHEN r_temperature IS NOT NULL THEN r_humidity END AS humidity,
+       CASE WHEN r_temperature IS NOT NULL THEN r_windspeed END AS windspeed,
+       CASE WHEN r_temperature IS NOT NULL THEN r_winddirection END AS winddirection
+FROM parsed"""
+
+
 def key_value_signal_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each hub reading as one row per signal of its matched device type.
 
@@ -232,11 +258,18 @@ def kafka_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return stream_snapshot(hub_stream(spark, folder), mode="append")
 
 
+KAFKA_ENVELOPES_SQL = """SELECT key, value, topic, partition, "offset", timestamp, timestampType, headers FROM hub_records"""
+
+
 def eventhubs_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Event Hubs messages normalised to the common envelope (payload in value)."""
     return stream_snapshot(normalise_eventhubs(bodies_stream(spark, folder)), mode="append")
 
 
+EVENTHUBS_ENVELOPES_SQL = """SELECT body AS value, enqueuedTime AS timestamp, partition, sequenceNumber, properties,
+       systemProperties FROM hub_bodies"""
+
+
 def eventhubs_body_view(spark: SparkSession, folder: str) -> DataFrame:
     """Event Hubs messages with the body shown as text beside the envelope."""
     view = bodies_stream(spark, folder).select(

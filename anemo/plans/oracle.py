@@ -11,15 +11,35 @@ from __future__ import annotations
 NUMERIC_JSON = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
 
 
-def _num(field: str) -> str:
-    return f"CASE WHEN json_type(j, '$.{field}') IN {NUMERIC_JSON} THEN CAST(j->>'$.{field}' AS DOUBLE) END"
+def _num(field: str, j: str = "j") -> str:
+    return f"CASE WHEN json_type({j}, '$.{field}') IN {NUMERIC_JSON} THEN CAST({j}->>'$.{field}' AS DOUBLE) END"
 
 
-def _str(field: str) -> str:
-    return f"CASE WHEN json_type(j, '$.{field}') <> 'NULL' THEN j->>'$.{field}' END"
+def _str(field: str, j: str = "j") -> str:
+    return f"CASE WHEN json_type({j}, '$.{field}') <> 'NULL' THEN {j}->>'$.{field}' END"
 
 
-TS_SQL = "CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN try_cast(j->>'$.timestamp' AS TIMESTAMP) END"
+def _ts(j: str = "j") -> str:
+    return f"CASE WHEN json_type({j}, '$.timestamp') = 'VARCHAR' THEN try_cast({j}->>'$.timestamp' AS TIMESTAMP) END"
+
+
+TS_SQL = _ts()
+
+
+def reading_fields(j: str = "j") -> str:
+    """The r_* reading columns parsed from JSON object column ``j`` (or null)."""
+    fields = [
+        f"{_ts(j)} AS r_timestamp",
+        f"{_str('deviceId', j)} AS r_deviceId",
+        f"{_num('temperature', j)} AS r_temperature",
+        f"{_num('humidity', j)} AS r_humidity",
+        f"{_num('windspeed', j)} AS r_windspeed",
+        f"{_str('winddirection', j)} AS r_winddirection",
+        f"{_num('rpm', j)} AS r_rpm",
+        f"{_num('angle', j)} AS r_angle",
+        f"CAST({_ts(j)} AS DATE) AS r_date",
+    ]
+    return ",\n  ".join(fields)
 
 
 def parsed_cte(table: str = "hub_records", payload: str = "value") -> str:
@@ -28,15 +48,7 @@ def parsed_cte(table: str = "hub_records", payload: str = "value") -> str:
 obj AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'OBJECT'
                       THEN try_cast(txt AS JSON) END AS j FROM src),
 parsed AS (SELECT *,
-  {TS_SQL} AS r_timestamp,
-  {_str('deviceId')} AS r_deviceId,
-  {_num('temperature')} AS r_temperature,
-  {_num('humidity')} AS r_humidity,
-  {_num('windspeed')} AS r_windspeed,
-  {_str('winddirection')} AS r_winddirection,
-  {_num('rpm')} AS r_rpm,
-  {_num('angle')} AS r_angle,
-  CAST({TS_SQL} AS DATE) AS r_date
+  {reading_fields('j')}
 FROM obj)"""
 
 

@@ -7,17 +7,14 @@ import math
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from anemo.operators.anomaly import fit_signal_model, long_signals, score_signals
-from anemo.operators.batches import explode_batch
 from anemo.operators.devices import DEFAULT_DEVICE_TYPES, match_device_type, signals_key_value
 from anemo.operators.gaps import outage_gaps
 from anemo.operators.layout import compact_table, write_by_date
 from anemo.operators.ordering import running_max_before, watermark_lateness
 from anemo.plans import bronze_reports, hub_reports
-from anemo.plans.oracle import parsed_cte
 from anemo.schemas import READING_SCHEMA, TURBINE_SCHEMA, WEATHER_SCHEMA
 from anemo.session import run_folder
 from anemo.sources.files import read_table

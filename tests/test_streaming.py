@@ -13,7 +13,6 @@ from anemo.sources.kafka import hub_connection_auth, kafka_options
 from anemo.sources.tables import register_table, table_scan
 from anemo.streaming.ingest import StoreLayout, bronze_ingest
 from anemo.streaming.sinks import await_queries, stop_queries
-from anemo.streaming.snapshot import stream_snapshot
 from tests.compare import assert_same, duck
 
 

@@ -483,3 +483,46 @@ FROM hub_records GROUP BY 1"""
 HEADER_VIEW_SQL = f"""SELECT partition, "offset", decode(value) AS value, timestamp, headers,
        strftime({sql_enqueued_time()}, '%Y-%m-%d %H:%M:%S') AS enqueuedtime
 FROM hub_records"""
+
+
+# --- fleet views ---------------------------------------------------------------
+
+def device_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each device id (case, white space, dash variants) and which id they stand for."""
+    from anemo.operators import fleet
+
+    return fleet.device_id_variants(_readings(spark, folder))
+
+
+DEVICE_ID_VARIANTS_SQL = f"""WITH {PARSED},
+sp AS (SELECT r_deviceId AS device_id, count(*) AS messages, min(r_timestamp) AS first_seen, max(r_timestamp) AS last_seen,
+              lower(trim(translate(r_deviceId, '‐‑‒–—―−﹣－', '---------')))
+                AS canonical_key
+       FROM parsed WHERE r_deviceId IS NOT NULL GROUP BY 1)
+SELECT canonical_key, device_id,
+       first_value(device_id) OVER (PARTITION BY canonical_key ORDER BY messages DESC, device_id ASC) AS primary_id,
+       messages, sum(messages) OVER (PARTITION BY canonical_key) AS key_messages, first_seen, last_seen
+FROM sp"""
+
+
+def gold_hourly_signal_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold table: per device, UTC hour and signal, count, min, mean and max of distinct readings.
+
+    Readings are parsed and deduplicated as for the silver table (resends and
+    repeated captures count once), then rolled up by hour.
+    """
+    from anemo.operators import fleet
+
+    readings = _readings(spark, folder).where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+    return fleet.hourly_rollup(fleet.distinct_readings(readings))
+
+
+GOLD_HOURLY_SIGNAL_ROLLUP_SQL = f"""WITH {PARSED},
+d AS (SELECT DISTINCT r_timestamp, r_deviceId, r_temperature, r_humidity, r_windspeed, r_winddirection, r_rpm, r_angle
+      FROM parsed WHERE r_deviceId IS NOT NULL AND r_timestamp IS NOT NULL),
+l AS (SELECT r_deviceId AS deviceId, date_trunc('hour', r_timestamp) AS hour_start, s.signal, s.v
+      FROM d, LATERAL (VALUES ('temperature', r_temperature), ('humidity', r_humidity), ('windspeed', r_windspeed),
+                              ('rpm', r_rpm), ('angle', r_angle)) s(signal, v)
+      WHERE s.v IS NOT NULL)
+SELECT deviceId, hour_start, signal, count(*) AS readings, min(v) AS min_value, avg(v) AS mean_value, max(v) AS max_value
+FROM l GROUP BY 1, 2, 3"""

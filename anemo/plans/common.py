@@ -22,8 +22,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read one table of the folder, with the session pinned to UTC."""
+# Tables whose rows carry a payload that jobs parse before any shuffle.
+PAYLOAD_TABLES = ("hub_records", "hub_bodies")
+
+
+def table(spark: SparkSession, folder: str, name: str, spread_rows: bool | None = None) -> DataFrame:
+    """Read one table of the folder, with the session pinned to UTC.
+
+    Payload tables are spread over the cores when they have fewer splits
+    (see ``spread``); other tables go straight to their first shuffle.
+    """
+    if spread_rows is None:
+        spread_rows = name in PAYLOAD_TABLES
     use_utc(spark)
     df = read_table(spark, folder, name)
     return spread(df) if spread_rows else df

@@ -57,8 +57,9 @@ def watermarked_window_counts(spark: SparkSession, folder: str, duration: str =
     """Window counts with an event-time watermark: closed windows only.
 
     State for a window is dropped once the watermark passes its end, and
-    rows older than the watermark are ignored, so state stays bounded on an
-    endless stream.  Output is in append mode: each window once, final.
+    rows arriving after their window was closed are dropped, so state stays
+    bounded on an endless stream.  Output is in append mode: each window
+    once, final.  Windows still open when the input ends are not emitted.
     """
     windows = metrics.tumbling_count(turbine_stream(spark, folder), "deviceId", duration, watermark=delay)
     return stream_snapshot(windows, mode="append", order_by=["window_start", "deviceId"])

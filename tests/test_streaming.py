@@ -133,3 +133,36 @@ def test_eventhubs_normalisation(spark, odd):
     norm = normalise_eventhubs(bodies)
     assert norm.columns == ["value", "timestamp", "partition", "sequenceNumber", "properties", "systemProperties"]
     assert norm.count() == bodies.count()
+
+
+def test_watermark_drops_late_rows_and_emits_closed_windows(spark):
+    import datetime as dt
+
+    from anemo.operators.metrics import tumbling_count
+
+    root = run_folder(spark, "watermark-test")
+    t = dt.datetime(2026, 3, 1, 10, 0, 5)
+    # One file per micro-batch.  A row is dropped as too late once the
+    # previous batch's watermark has passed its window: the last file's row.
+    batches = [
+        [("a", t)],
+        [("a", t + dt.timedelta(minutes=20))],
+        [("a", t + dt.timedelta(minutes=30))],
+        [("a", t - dt.timedelta(minutes=15, seconds=5))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "deviceId string, timestamp timestamp").coalesce(1).write.parquet(
+            f"{root}/in/part{i}"
+        )
+    schema = "deviceId string, timestamp timestamp"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true") \
+        .parquet(f"{root}/in")
+    counts = tumbling_count(stream, "deviceId", "10 seconds", watermark="10 minutes")
+    got = [tuple(r) for r in stream_snapshot_rows(counts, root)]
+    assert got == [("a", dt.datetime(2026, 3, 1, 10, 0, 0), dt.datetime(2026, 3, 1, 10, 0, 10), 1)]
+
+
+def stream_snapshot_rows(df, root):
+    from anemo.streaming.snapshot import stream_snapshot
+
+    return stream_snapshot(df, mode="append", folder=f"{root}/snap", order_by=["window_start"]).collect()

@@ -54,6 +54,12 @@ FROM turbine_landed WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 2, 1 N
 
 def watermarked_window_counts(spark: SparkSession, folder: str, duration: str = "10 seconds",
                               delay: str = "10 minutes") -> DataFrame:
+    """Window counts with an event-time watermark over the streamed turbine table."""
+    return closed_window_counts(turbine_stream(spark, folder), duration, delay)
+
+
+def closed_window_counts(stream: DataFrame, duration: str = "10 seconds", delay: str = "10 minutes",
+                         key: str = "deviceId") -> DataFrame:
     """Window counts with an event-time watermark: closed windows only.
 
     State for a window is dropped once the watermark passes its end, and
@@ -61,8 +67,8 @@ def watermarked_window_counts(spark: SparkSession, folder: str, duration: str =
     bounded on an endless stream.  Output is in append mode: each window
     once, final.  Windows still open when the input ends are not emitted.
     """
-    windows = metrics.tumbling_count(turbine_stream(spark, folder), "deviceId", duration, watermark=delay)
-    return stream_snapshot(windows, mode="append", order_by=["window_start", "deviceId"])
+    windows = metrics.tumbling_count(stream, key, duration, watermark=delay)
+    return stream_snapshot(windows, mode="append", order_by=["window_start", key])
 
 
 def bronze_table_stream(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:

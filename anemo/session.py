@@ -13,7 +13,7 @@ UTC = "UTC"
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
-    Payload times carry no zone marker and are UTC by contract; parsing,
+    Payload times carry no zone marker and devices send UTC; parsing,
     ``to_date`` and formatting all follow the session zone.
     """
     spark.conf.set("spark.sql.session.timeZone", UTC)

@@ -185,29 +185,36 @@ def external_table_register(spark: SparkSession, folder: str, name: str | None =
 EXTERNAL_TABLE_REGISTER_SQL = BRONZE_COMPACTION_SQL
 
 
+# Signals the anomaly model learns.  Turbine angle is left out: it is a
+# direction on a circle (0 and 360 are neighbours), which a median and median
+# absolute deviation on the line would misjudge.
+ANOMALY_TURBINE_SIGNALS = ["rpm"]
+ANOMALY_WEATHER_SIGNALS = ["temperature", "humidity", "windspeed"]
+
+
 def signal_anomaly_model(spark: SparkSession, folder: str, train_until=None,
                          threshold: float = 6.0) -> DataFrame:
     """Learn each device's normal signal range from bronze readings and score them.
 
     Trains on readings dated up to ``train_until`` (all of them when not
     given) and scores every reading of both tables.  Returns one row per
-    reading and signal with the baseline used, the robust score and the
+    reading and signal with the baseline used (the device's own, or the
+    fleet's for devices with few readings), the robust score and the
     anomaly flag.
     """
     from anemo.operators.anomaly import fit_signal_model, long_signals, score_signals
 
+    def long(turbine: DataFrame, weather: DataFrame) -> DataFrame:
+        return long_signals(turbine, TURBINE_V1.type_name, ANOMALY_TURBINE_SIGNALS).unionByName(
+            long_signals(weather, ATMOSPHERIC_V1.type_name, ANOMALY_WEATHER_SIGNALS)
+        )
+
     turbine = _turbine(spark, folder)
     weather = _weather(spark, folder)
-    readings = long_signals(turbine, TURBINE_V1.type_name, TURBINE_SIGNALS).unionByName(
-        long_signals(weather, ATMOSPHERIC_V1.type_name, WEATHER_NUMERIC_SIGNALS)
-    )
+    readings = long(turbine, weather)
     if train_until is None:
         training = readings
     else:
-        dated = long_signals(turbine.where(F.col("date") <= F.lit(train_until).cast("date")), TURBINE_V1.type_name,
-                             TURBINE_SIGNALS).unionByName(
-            long_signals(weather.where(F.col("date") <= F.lit(train_until).cast("date")), ATMOSPHERIC_V1.type_name,
-                         WEATHER_NUMERIC_SIGNALS))
-        training = dated
-    model = fit_signal_model(training)
-    return score_signals(readings, model, threshold)
+        cutoff = F.col("date") <= F.lit(train_until).cast("date")
+        training = long(turbine.where(cutoff), weather.where(cutoff))
+    return score_signals(readings, fit_signal_model(training), threshold)

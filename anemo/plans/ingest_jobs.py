@@ -53,13 +53,13 @@ AVAILABLE_NOW: dict[str, Any] = {"availableNow": True}
 BRONZE_SCHEMAS = {TURBINE_TABLE: TURBINE_SCHEMA, WEATHER_TABLE: WEATHER_SCHEMA}
 
 
-def hub_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _hub_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The hub capture as a stream of Kafka envelopes."""
     use_utc(spark)
     return table_stream(spark, folder, "hub_records", KAFKA_ENVELOPE)
 
 
-def bodies_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _bodies_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The Event Hubs capture as a stream of Event Hubs envelopes."""
     use_utc(spark)
     return table_stream(spark, folder, "hub_bodies", EVENTHUBS_ENVELOPE)
@@ -107,7 +107,7 @@ def kafka_bronze_ingest(spark: SparkSession, folder: str, root: str | None = Non
     by side.
     """
     layout = StoreLayout(root or run_folder(spark, "kafka-bronze"))
-    queries = bronze_ingest(hub_stream(spark, folder), layout, trigger=AVAILABLE_NOW)
+    queries = bronze_ingest(_hub_stream(spark, folder), layout, trigger=AVAILABLE_NOW)
     rows = register_and_read(spark, layout, deadline_seconds, queries)
     await_queries(queries)
     return rows
@@ -117,7 +117,7 @@ def eventhubs_bronze_ingest(spark: SparkSession, folder: str, root: str | None =
                             deadline_seconds: float = 120.0) -> DataFrame:
     """The same bronze ingest, fed through the Event Hubs interface."""
     layout = StoreLayout(root or run_folder(spark, "eventhubs-bronze"))
-    queries = bronze_ingest(normalise_eventhubs(bodies_stream(spark, folder)), layout, trigger=AVAILABLE_NOW)
+    queries = bronze_ingest(normalise_eventhubs(_bodies_stream(spark, folder)), layout, trigger=AVAILABLE_NOW)
     rows = register_and_read(spark, layout, deadline_seconds, queries)
     await_queries(queries)
     return rows
@@ -145,7 +145,7 @@ def landing_then_split(spark: SparkSession, folder: str, root: str | None = None
     through its sink log.  Returns iot_raw; the bronze tables sit beside it.
     """
     layout = StoreLayout(root or run_folder(spark, "landing"))
-    await_queries([raw_landing(hub_stream(spark, folder), layout, trigger=AVAILABLE_NOW)])
+    await_queries([raw_landing(_hub_stream(spark, folder), layout, trigger=AVAILABLE_NOW)])
     run_bronze_ingest(landing_stream(spark, layout).drop("arrival_date"), layout)
     return spark.read.schema(LANDING_SCHEMA).parquet(layout.table(LANDING_TABLE)).select(*LANDING_SCHEMA.fieldNames())
 
@@ -161,7 +161,7 @@ def batched_message_ingest(spark: SparkSession, folder: str, root: str | None =
     the bronze tables store those beside their own columns.
     """
     layout = StoreLayout(root or run_folder(spark, "batched"))
-    elements = explode_batch(hub_stream(spark, folder), keep=("partition", "offset"))
+    elements = explode_batch(_hub_stream(spark, folder), keep=("partition", "offset"))
     readings = elements.withColumn("reading", parse_reading(F.col("reading"))).select(
         "partition", "offset", "position", *reading_columns()
     )
@@ -211,7 +211,7 @@ def key_value_signal_stream(spark: SparkSession, folder: str, root: str | None =
     """
     types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
     layout = StoreLayout(root or run_folder(spark, "key-value"))
-    hub = hub_stream(spark, folder).withColumn("payload", decode_payload("value"))
+    hub = _hub_stream(spark, folder).withColumn("payload", decode_payload("value"))
     matched = match_device_type(hub, types, "payload")
     readings = matched.withColumn("reading", parse_reading(F.col("payload"))).select(
         "device_type", F.col("reading.deviceId").alias("deviceId"), F.col("reading.timestamp").alias("timestamp"),
@@ -234,7 +234,7 @@ def silver_dedup_stream(spark: SparkSession, folder: str, root: str | None = Non
     grows with the data); with one, duplicates are dropped within the delay.
     """
     layout = StoreLayout(root or run_folder(spark, "silver"))
-    readings = flatten_reading(hub_stream(spark, folder)).where(
+    readings = flatten_reading(_hub_stream(spark, folder)).where(
         F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
     )
     if watermark is None:
@@ -255,7 +255,7 @@ FROM parsed WHERE r_deviceId IS NOT NULL AND r_timestamp IS NOT NULL"""
 
 def kafka_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """The subscription's records, unchanged, in the fixed Kafka envelope."""
-    return stream_snapshot(hub_stream(spark, folder), mode="append")
+    return stream_snapshot(_hub_stream(spark, folder), mode="append")
 
 
 KAFKA_ENVELOPES_SQL = """SELECT key, value, topic, partition, "offset", timestamp, timestampType, headers FROM hub_records"""
@@ -263,7 +263,7 @@ KAFKA_ENVELOPES_SQL = """SELECT key, value, topic, partition, "offset", timestam
 
 def eventhubs_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Event Hubs messages normalised to the common envelope (payload in value)."""
-    return stream_snapshot(normalise_eventhubs(bodies_stream(spark, folder)), mode="append")
+    return stream_snapshot(normalise_eventhubs(_bodies_stream(spark, folder)), mode="append")
 
 
 EVENTHUBS_ENVELOPES_SQL = """SELECT body AS value, enqueuedTime AS timestamp, partition, sequenceNumber, properties,
@@ -272,7 +272,7 @@ EVENTHUBS_ENVELOPES_SQL = """SELECT body AS value, enqueuedTime AS timestamp, pa
 
 def eventhubs_body_view(spark: SparkSession, folder: str) -> DataFrame:
     """Event Hubs messages with the body shown as text beside the envelope."""
-    view = bodies_stream(spark, folder).select(
+    view = _bodies_stream(spark, folder).select(
         decode_payload("body").alias("body"), "partition", "sequenceNumber", "enqueuedTime", "properties"
     )
     return stream_snapshot(view, mode="append")

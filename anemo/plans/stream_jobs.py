@@ -13,7 +13,7 @@ from anemo.sources.tables import table_stream as catalog_stream
 from anemo.streaming.snapshot import stream_snapshot
 
 
-def turbine_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _turbine_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return table_stream(spark, folder, "turbine_landed", TURBINE_SCHEMA)
 
@@ -24,7 +24,7 @@ def live_turbine_counts(spark: SparkSession, folder: str) -> DataFrame:
     Emits the complete result, ordered by device id (null first), on every
     trigger; the returned rows are the final result.
     """
-    counts = metrics.ordered_counts(metrics.count_by_device(turbine_stream(spark, folder)))
+    counts = metrics.ordered_counts(metrics.count_by_device(_turbine_stream(spark, folder)))
     return stream_snapshot(counts, mode="complete", order_by=["deviceId"])
 
 
@@ -33,7 +33,7 @@ LIVE_TURBINE_COUNTS_SQL = "SELECT deviceId, count(*) AS count FROM turbine_lande
 
 def turbine_count_snapshot(spark: SparkSession, folder: str, max_rows: int | None = None) -> DataFrame:
     """The live per-device count run once over the available input, as a table."""
-    counts = metrics.ordered_counts(metrics.count_by_device(turbine_stream(spark, folder)))
+    counts = metrics.ordered_counts(metrics.count_by_device(_turbine_stream(spark, folder)))
     return stream_snapshot(counts, mode="complete", order_by=["deviceId"], max_rows=max_rows)
 
 
@@ -43,7 +43,7 @@ def live_window_counts(spark: SparkSession, folder: str, duration: str = "10 sec
 
     No watermark: late rows still count in their own window.
     """
-    windows = metrics.ordered_windows(metrics.tumbling_count(turbine_stream(spark, folder), key, duration), key)
+    windows = metrics.ordered_windows(metrics.tumbling_count(_turbine_stream(spark, folder), key, duration), key)
     return stream_snapshot(windows, mode="complete", order_by=["window_start", key])
 
 
@@ -55,7 +55,7 @@ FROM turbine_landed WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 2, 1 N
 def watermarked_window_counts(spark: SparkSession, folder: str, duration: str = "10 seconds",
                               delay: str = "10 minutes") -> DataFrame:
     """Window counts with an event-time watermark over the streamed turbine table."""
-    return closed_window_counts(turbine_stream(spark, folder), duration, delay)
+    return closed_window_counts(_turbine_stream(spark, folder), duration, delay)
 
 
 def closed_window_counts(stream: DataFrame, duration: str = "10 seconds", delay: str = "10 minutes",

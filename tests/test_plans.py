@@ -46,3 +46,14 @@ def test_projection_reaches_the_scan(spark, sf001):
 def test_filter_pushed_to_the_scan(spark, sf001):
     df = read_table(spark, sf001, "weather_landed").where("temperature > 30")
     assert "PushedFilters: [IsNotNull(temperature), GreaterThan(temperature,30.0)]" in plan_text(df)
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from anemo.__main__ import main
+    from anemo.plans.catalog import jobs
+
+    assert "turbine_message_counts" in jobs() and "kafka_bronze_ingest" in jobs()
+    assert main(["--list"]) == 0
+    out = f"{run_folder(spark, 'cli-test')}/counts"
+    assert main(["turbine_message_counts", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == hub_reports.turbine_message_counts(spark, sf001).count()

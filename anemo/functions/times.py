@@ -24,7 +24,6 @@ def latency_ms(later: Column | str, earlier: Column | str) -> Column:
 
 
 EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-MICROS_PER_DAY = 86_400_000_000
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

@@ -68,3 +68,25 @@ def hourly_rollup(readings: DataFrame, signals: Sequence[str] = NUMERIC_SIGNALS)
         F.avg("p.v").alias("mean_value"),
         F.max("p.v").alias("max_value"),
     )
+
+
+def firmware_history(hub: DataFrame) -> DataFrame:
+    """Firmware versions each device reported, with when and how often.
+
+    The version is the payload's top-level ``fw`` text; devices group under
+    their canonical key, so spelling variants of one id are one device.
+    """
+    from anemo.functions.payload import JSON_OPTIONS, decode_payload
+
+    schema = "timestamp timestamp, deviceId string, fw string"
+    parsed = hub.select(F.explode(F.array(F.from_json(decode_payload("value"), schema, JSON_OPTIONS))).alias("r"))
+    versions = parsed.where(F.col("r.fw").isNotNull() & F.col("r.deviceId").isNotNull()).select(
+        canonical_device_key(F.col("r.deviceId")).alias("canonical_key"), F.col("r.deviceId").alias("deviceId"),
+        F.col("r.fw").alias("fw"), F.col("r.timestamp").alias("timestamp"),
+    )
+    return versions.groupBy("canonical_key", "fw").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("deviceId").alias("spellings"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

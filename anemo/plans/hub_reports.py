@@ -526,3 +526,19 @@ l AS (SELECT r_deviceId AS deviceId, date_trunc('hour', r_timestamp) AS hour_sta
       WHERE s.v IS NOT NULL)
 SELECT deviceId, hour_start, signal, count(*) AS readings, min(v) AS min_value, avg(v) AS mean_value, max(v) AS max_value
 FROM l GROUP BY 1, 2, 3"""
+
+
+def device_firmware_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Firmware versions per device (canonical id): messages, spellings, first and last reading."""
+    from anemo.operators import fleet
+
+    return fleet.firmware_history(_hub(spark, folder))
+
+
+DEVICE_FIRMWARE_HISTORY_SQL = f"""WITH {PARSED},
+v AS (SELECT lower(trim(translate(r_deviceId, '‐‑‒–—―−﹣－', '---------'))) AS canonical_key,
+             r_deviceId, j->>'$.fw' AS fw, r_timestamp
+      FROM parsed WHERE j IS NOT NULL AND json_type(j, '$.fw') = 'VARCHAR' AND r_deviceId IS NOT NULL)
+SELECT canonical_key, fw, count(*) AS messages, count(DISTINCT r_deviceId) AS spellings,
+       min(r_timestamp) AS first_seen, max(r_timestamp) AS last_seen
+FROM v GROUP BY 1, 2"""

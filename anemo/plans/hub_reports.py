@@ -157,8 +157,10 @@ ENQUEUED_TIMES_SQL = f"""SELECT partition, "offset", {sql_enqueued_time()} AS en
 
 
 def enqueued_time_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """The decoder called from SQL as ``decode_enqueuedtime_sql``."""
-    view = f"hub_records_{abs(hash(folder)) % 10**8}"
+    """The decoder called from SQL as ``decode_enqueuedtime_sql``, over a view of the capture."""
+    from anemo.session import run_suffix
+
+    view = f"hub_records_{run_suffix()}"
     _hub(spark, folder).createOrReplaceTempView(view)
     register_enqueuedtime_function(spark)
     return spark.sql(

@@ -331,3 +331,23 @@ obj AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON))
 m AS (SELECT rid, arg_min(d.type_name, d.priority) AS type_name, arg_min(d.target_table, d.priority) AS target_table
       FROM obj JOIN device_types d ON obj.keys IS NOT NULL AND list_has_all(obj.keys, d.required_keys) GROUP BY rid)
 SELECT partition, "offset", m.type_name, coalesce(m.target_table, 'rejects') AS target_table FROM obj LEFT JOIN m USING (rid)"""
+
+
+# Key-value rows restated in DuckDB; values are numbers as text, so compare
+# them as numbers (each engine spells doubles its own way).
+KEY_VALUE_ROWS_SQL = f"""WITH src AS (SELECT decode(value) AS txt, row_number() OVER () AS rid FROM hub_records),
+obj AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'OBJECT'
+                      THEN try_cast(txt AS JSON) END AS j FROM src),
+m AS (SELECT rid, arg_min(d.type_name, d.priority) AS type_name
+      FROM obj JOIN device_types d ON j IS NOT NULL AND list_has_all(json_keys(j), d.required_keys) GROUP BY rid),
+parsed AS (SELECT obj.*, m.type_name, {reading_fields('j')} FROM obj JOIN m USING (rid)),
+kv AS (SELECT type_name, r_deviceId, r_timestamp, s.key, s.value
+       FROM parsed, LATERAL (VALUES ('rpm', CAST(r_rpm AS VARCHAR)), ('angle', CAST(r_angle AS VARCHAR)),
+                                    ('temperature', CAST(r_temperature AS VARCHAR)),
+                                    ('humidity', CAST(r_humidity AS VARCHAR)),
+                                    ('windspeed', CAST(r_windspeed AS VARCHAR)),
+                                    ('winddirection', r_winddirection)) s(key, value)
+       WHERE s.value IS NOT NULL
+         AND ((type_name = 'turbine_v1' AND s.key IN ('rpm', 'angle'))
+           OR (type_name = 'atmospheric_v1' AND s.key IN ('temperature', 'humidity', 'windspeed', 'winddirection'))))
+SELECT type_name AS deviceType, r_deviceId AS deviceId, r_timestamp AS timestamp, key, value FROM kv"""

@@ -281,3 +281,20 @@ def test_strict_routing_tables_cover_every_record(spark, odd):
     assert rejects.columns == ["partition", "offset", "timestamp", "value"]
     by_table = {r["target_table"]: r["count"] for r in decision.groupBy("target_table").count().collect()}
     assert by_table["rejects"] == rejects.count()
+
+
+def test_key_value_stream_numeric(spark, odd):
+    from anemo.plans import ingest_jobs
+
+    got = ingest_jobs.key_value_signal_stream(spark, odd).collect()
+    want = duck(odd).execute(ingest_jobs.KEY_VALUE_ROWS_SQL).fetchall()
+
+    def canon(dtype, dev, ts, k, v):
+        if k != "winddirection":
+            v = float(v)
+        if isinstance(ts, dt.datetime) and ts.tzinfo is not None:
+            ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return (dtype, dev or "", str(ts), k, repr(v))
+
+    assert len(got) == len(want)
+    assert sorted(canon(*r) for r in got) == sorted(canon(*r) for r in want)

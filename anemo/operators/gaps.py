@@ -40,3 +40,61 @@ def outage_gaps(
     return gaps.where(span > F.lit(limit)).select(
         F.col("_k").alias(key), "gap_start", "gap_end", F.floor(span / F.lit(MICROS)).cast("long").alias("gap_seconds")
     )
+
+
+def true_runs(
+    points: DataFrame, key: str = "deviceId", ts: str = "timestamp", flag: str = "flag", bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Maximal runs of consecutive points (per key, by time) whose ``flag`` is true.
+
+    ``points`` has one row per key and distinct time.  Runs are found inside
+    each (key, time bucket) group by a window over that group; runs that
+    reach a bucket's first or last point are then stitched across buckets
+    with a small table holding one row per such run, so no key is gathered
+    into one task.  Returns key, run_start, run_end and points.
+    """
+    pts = points.select(F.col(key).alias("_k"), F.col(ts).alias("_t"), F.col(flag).alias("_f"))
+    pts = pts.withColumn("_b", F.floor(F.unix_micros("_t") / F.lit(bucket_seconds * MICROS)).cast("long"))
+    pts = pts.repartition("_k", "_b")
+    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
+    whole_bucket = Window.partitionBy("_k", "_b")
+    flagged = pts.withColumns({
+        "_prev": F.lag("_f").over(in_bucket),
+        "_first": F.min("_t").over(whole_bucket),
+        "_last": F.max("_t").over(whole_bucket),
+    })
+    starts = flagged.withColumn("_start", (F.col("_f") & ~F.coalesce(F.col("_prev"), F.lit(False))).cast("int"))
+    numbered = starts.withColumn("_run", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = numbered.where(F.col("_f")).groupBy("_k", "_b", "_run").agg(
+        F.min("_t").alias("run_start"), F.max("_t").alias("run_end"), F.count(F.lit(1)).alias("points"),
+        F.max((F.col("_t") == F.col("_first")).cast("int")).alias("_at_first"),
+        F.max((F.col("_t") == F.col("_last")).cast("int")).alias("_at_last"),
+    )
+    # One row per non-empty bucket: is its last point flagged?
+    buckets = numbered.where(F.col("_t") == F.col("_last")).select("_k", "_b", F.col("_f").alias("_last_flag"))
+    buckets = buckets.withColumn("_prev_last_flag", F.lag("_last_flag").over(Window.partitionBy("_k").orderBy("_b")))
+    edge = (F.col("_at_first") == 1) | (F.col("_at_last") == 1)
+    inner = runs.where(~edge).select("_k", "run_start", "run_end", "points")
+    edges = runs.where(edge).join(buckets.select("_k", "_b", "_prev_last_flag"), ["_k", "_b"])
+    continues = (F.col("_at_first") == 1) & F.coalesce(F.col("_prev_last_flag"), F.lit(False))
+    chain_order = Window.partitionBy("_k").orderBy("_b", "run_start").rowsBetween(Window.unboundedPreceding, 0)
+    chained = edges.withColumn("_chain", F.sum((~continues).cast("int")).over(chain_order))
+    stitched = chained.groupBy("_k", "_chain").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("points").alias("points")
+    ).select("_k", "run_start", "run_end", "points")
+    return inner.unionByName(stitched).withColumnRenamed("_k", key)
+
+
+def idle_periods(df: DataFrame, key: str = "deviceId", ts: str = "timestamp", signal: str = "rpm",
+                 bucket_seconds: int = 3600) -> DataFrame:
+    """Runs of consecutive readings with the signal at 0 (an idle turbine).
+
+    Readings with no id, time or signal value are left out; repeated readings
+    at one time count once, idle only if every copy reads 0.
+    """
+    points = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col(signal).isNotNull()).groupBy(key, ts).agg(
+        ((F.min(signal) == 0) & (F.max(signal) == 0)).alias("flag")
+    )
+    runs = true_runs(points, key, ts, "flag", bucket_seconds)
+    return runs.select(key, F.col("run_start").alias("idle_start"), F.col("run_end").alias("idle_end"),
+                       F.col("points").alias("readings"))

@@ -218,3 +218,16 @@ def signal_anomaly_model(spark: SparkSession, folder: str, train_until=None,
         cutoff = F.col("date") <= F.lit(train_until).cast("date")
         training = long(turbine.where(cutoff), weather.where(cutoff))
     return score_signals(readings, fit_signal_model(training), threshold)
+
+
+def turbine_idle_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods a turbine stood still: runs of consecutive readings with rpm 0."""
+    return gaps.idle_periods(_turbine(spark, folder), "deviceId", "timestamp", "rpm")
+
+
+TURBINE_IDLE_PERIODS_SQL = """WITH p AS (SELECT deviceId, timestamp, min(rpm) = 0 AND max(rpm) = 0 AS idle FROM turbine_landed
+           WHERE deviceId IS NOT NULL AND timestamp IS NOT NULL AND rpm IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, row_number() OVER (PARTITION BY deviceId ORDER BY timestamp)
+              - row_number() OVER (PARTITION BY deviceId, idle ORDER BY timestamp) AS grp FROM p)
+SELECT deviceId, min(timestamp) AS idle_start, max(timestamp) AS idle_end, count(*) AS readings
+FROM g WHERE idle GROUP BY deviceId, grp"""

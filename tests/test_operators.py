@@ -298,3 +298,38 @@ def test_key_value_stream_numeric(spark, odd):
 
     assert len(got) == len(want)
     assert sorted(canon(*r) for r in got) == sorted(canon(*r) for r in want)
+
+
+def test_idle_periods_stitch_across_buckets(spark):
+    from anemo.operators.gaps import idle_periods
+
+    rnd = random.Random(11)
+    t0 = dt.datetime(2026, 3, 1)
+    rows, clock = [], {}
+    for _ in range(3000):
+        dev = rnd.choice(["a", "b", "c", None])
+        clock[dev] = clock.get(dev, 0) + rnd.choice([1, 2, 5, 30, 200])
+        rpm = rnd.choice([0.0, 0.0, 0.0, 3.5, None])
+        rows.append((dev, t0 + dt.timedelta(seconds=clock[dev]), rpm))
+        if rnd.random() < 0.05:
+            rows.append(rows[-1])
+    df = spark.createDataFrame(rows, "deviceId string, timestamp timestamp, rpm double")
+    got = sorted(tuple(r) for r in idle_periods(df, bucket_seconds=60).collect())
+
+    want = []
+    for dev in ("a", "b", "c"):
+        pts = {}
+        for d, ts, rpm in rows:
+            if d == dev and rpm is not None:
+                pts.setdefault(ts, []).append(rpm)
+        run = None
+        for ts in sorted(pts):
+            idle = all(v == 0 for v in pts[ts])
+            if idle:
+                run = [ts, ts, 1] if run is None else [run[0], ts, run[2] + 1]
+            elif run is not None:
+                want.append((dev, run[0], run[1], run[2]))
+                run = None
+        if run is not None:
+            want.append((dev, run[0], run[1], run[2]))
+    assert got == sorted(want)

@@ -351,3 +351,25 @@ kv AS (SELECT type_name, r_deviceId, r_timestamp, s.key, s.value
          AND ((type_name = 'turbine_v1' AND s.key IN ('rpm', 'angle'))
            OR (type_name = 'atmospheric_v1' AND s.key IN ('temperature', 'humidity', 'windspeed', 'winddirection'))))
 SELECT type_name AS deviceType, r_deviceId AS deviceId, r_timestamp AS timestamp, key, value FROM kv"""
+
+
+def device_silence_alerts(spark: SparkSession, folder: str, threshold: str = "30 minutes",
+                          delay: str = "10 minutes") -> DataFrame:
+    """Devices reported silent: no reading for longer than the threshold, in event time.
+
+    Runs the silence detector over the hub stream; returns the alerts it
+    raised once all available input was processed.
+    """
+    from anemo.streaming.heartbeat import silence_alerts
+
+    readings = flatten_reading(_hub_stream(spark, folder))
+    alerts = silence_alerts(readings, threshold, delay)
+    return stream_snapshot(alerts, mode="append", order_by=["silent_at", "deviceId"])
+
+
+DEVICE_SILENCE_ALERTS_SQL = f"""WITH {parsed_cte()},
+r AS (SELECT r_deviceId AS deviceId, r_timestamp AS ts FROM parsed WHERE r_deviceId IS NOT NULL AND r_timestamp IS NOT NULL),
+wm AS (SELECT max(ts) - INTERVAL 10 MINUTE AS w FROM r),
+seen AS (SELECT deviceId, max(ts) AS last_seen FROM r GROUP BY 1)
+SELECT deviceId, last_seen, last_seen + INTERVAL 30 MINUTE AS silent_at FROM seen, wm
+WHERE last_seen + INTERVAL 30 MINUTE < w"""

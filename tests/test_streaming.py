@@ -166,3 +166,23 @@ def stream_snapshot_rows(df, root):
     from anemo.streaming.snapshot import stream_snapshot
 
     return stream_snapshot(df, mode="append", folder=f"{root}/snap", order_by=["window_start"]).collect()
+
+
+def test_silence_alerts_fire_once_per_silence(spark):
+    import datetime as dt
+
+    from anemo.streaming.heartbeat import silence_alerts
+    from anemo.streaming.snapshot import stream_snapshot
+
+    root = run_folder(spark, "silence-test")
+    h = lambda hh, mm=0: dt.datetime(2026, 3, 1, hh, mm)
+    batches = [[("a", h(10)), ("b", h(10))], [("b", h(11))], [("a", h(11, 5))], [("b", h(12))]]
+    rows = [(dev, ts, i) for i, batch in enumerate(batches) for dev, ts in batch]
+    spark.createDataFrame(rows, "deviceId string, timestamp timestamp, chunk int").coalesce(1).write.partitionBy(
+        "chunk"
+    ).parquet(f"{root}/in")
+    stream = spark.readStream.schema("deviceId string, timestamp timestamp").option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(f"{root}/in")
+    alerts = stream_snapshot(silence_alerts(stream, "30 minutes", "10 minutes"), mode="append",
+                             folder=f"{root}/snap", order_by=["silent_at"])
+    assert [tuple(r) for r in alerts.collect()] == [("a", h(10), h(10, 30)), ("a", h(11, 5), h(11, 35))]

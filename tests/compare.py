@@ -12,13 +12,6 @@ import duckdb
 TABLES = ("hub_records", "hub_bodies", "turbine_landed", "weather_landed", "device_types")
 
 
-def data_folder(scale: str) -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR is not set")
-    return os.path.join(root, scale)
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

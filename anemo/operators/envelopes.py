@@ -40,7 +40,7 @@ def encode_readings(
     return df.select(*keep, reading_body(signals).alias("value"), key.alias("property_key"), value.alias("property_value"))
 
 
-def to_envelopes(encoded: DataFrame) -> DataFrame:
+def to_envelopes(encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Binary envelopes ready for a broker: device key, body, headers."""
     header = F.struct(F.col("property_key").alias("key"), F.col("property_value").cast("binary").alias("value"))
     headers = F.when(F.col("property_key").isNotNull(), F.array(header)).otherwise(
@@ -49,7 +49,16 @@ def to_envelopes(encoded: DataFrame) -> DataFrame:
     body = F.col("value")
     device = F.get_json_object(body, "$.deviceId")
     return encoded.select(
-        device.cast("binary").alias("key"), body.cast("binary").alias("value"), headers.alias("headers")
+        *keep, device.cast("binary").alias("key"), body.cast("binary").alias("value"), headers.alias("headers")
+    )
+
+
+def envelope_text(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Envelopes shown as text: body, and the first header as the property."""
+    first = F.try_element_at("headers", F.lit(1))
+    return envelopes.select(
+        *keep, F.col("value").cast("string").alias("value"),
+        first["key"].alias("property_key"), first["value"].cast("string").alias("property_value"),
     )
 
 

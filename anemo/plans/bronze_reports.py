@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from anemo.operators import gaps, metrics
 from anemo.operators.alerts import WEATHER_ALERT_LIMIT, threshold_alert
 from anemo.operators.devices import ATMOSPHERIC_V1, TURBINE_V1, signals_key_value
-from anemo.operators.envelopes import encode_readings
+from anemo.operators.envelopes import encode_readings, envelope_text, to_envelopes
 from anemo.operators.layout import compact_table, select_dates, write_by_date
 from anemo.operators.quality import collapse_copies
 from anemo.plans.common import table
@@ -111,14 +111,18 @@ SIGNAL_DAILY_SUMMARY_SQL = "\nUNION ALL\n".join(
 
 
 def replay_to_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored readings serialised back into hub message bodies and properties."""
-    turbine = encode_readings(_turbine(spark, folder), TURBINE_SIGNALS).select(
-        F.lit("turbine_landed").alias("source"), "value", "property_key", "property_value"
-    )
-    weather = encode_readings(_weather(spark, folder), WEATHER_SIGNALS, "weatherAlert").select(
-        F.lit("weather_landed").alias("source"), "value", "property_key", "property_value"
+    """Stored readings serialised back into hub messages, for replay.
+
+    Each row becomes a broker envelope (device key, JSON body as bytes, the
+    alert property as a header); the rows returned show each envelope's body
+    and property as text beside the table it came from.
+    """
+    turbine = encode_readings(_turbine(spark, folder), TURBINE_SIGNALS).withColumn("source", F.lit("turbine_landed"))
+    weather = encode_readings(_weather(spark, folder), WEATHER_SIGNALS, "weatherAlert").withColumn(
+        "source", F.lit("weather_landed")
     )
-    return turbine.unionByName(weather)
+    envelopes = to_envelopes(turbine.unionByName(weather), keep=("source",))
+    return envelope_text(envelopes, keep=("source",))
 
 
 def device_outage_gaps(spark: SparkSession, folder: str, threshold_seconds: float = 3600.0) -> DataFrame:

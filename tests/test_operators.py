@@ -333,3 +333,17 @@ def test_idle_periods_stitch_across_buckets(spark):
         if run is not None:
             want.append((dev, run[0], run[1], run[2]))
     assert got == sorted(want)
+
+
+def test_write_by_date_from_a_shuffled_input(spark, odd):
+    src = read_table(spark, odd, "weather_landed")
+    shuffled = src.repartition(5)
+    path = f"{run_folder(spark, 'layout-shuffled')}/w"
+    write_by_date(shuffled, path, "date", max_records=23, mode="overwrite", stable_input=False)
+    back = spark.read.schema(WEATHER_SCHEMA).parquet(path).select(*WEATHER_SCHEMA.fieldNames())
+    cols = WEATHER_SCHEMA.fieldNames()
+    assert back.exceptAll(src.select(*cols)).count() == 0 and src.select(*cols).exceptAll(back).count() == 0
+    per_date = {("date=" + (str(r["date"]) if r["date"] else "__HIVE_DEFAULT_PARTITION__")): r["count"]
+                for r in src.groupBy("date").count().collect()}
+    files = _files_per_date(path)
+    assert all(files[d] <= math.ceil(n / 23) for d, n in per_date.items())

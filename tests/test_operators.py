@@ -22,34 +22,27 @@ from tests.compare import duck
 
 
 def test_explode_batch_matches_python(spark, odd):
-    got = sorted(
-        (r["partition"], r["offset"], r["position"], None if r["reading"] is None else json.loads(r["reading"])
-         if r["reading"].startswith(("{", "[")) and _valid(r["reading"]) else r["reading"])
-        for r in hub_reports.batch_readings(spark, odd).collect()
-    )
     want = []
     for r in read_table(spark, odd, "hub_records").select("partition", "offset", "value").collect():
         text = None if r["value"] is None else bytes(r["value"]).decode("utf-8")
-        parsed = None
-        if text is not None:
-            try:
-                parsed = json.loads(text)
-            except ValueError:
-                parsed = None
+        try:
+            parsed = json.loads(text) if text is not None else None
+        except ValueError:
+            parsed = None
         if isinstance(parsed, list):
-            want.extend((r["partition"], r["offset"], i, e) for i, e in enumerate(parsed))
+            want.extend(((r["partition"], r["offset"], i), ("json", json.dumps(e, sort_keys=True)))
+                        for i, e in enumerate(parsed))
         else:
-            want.append((r["partition"], r["offset"], 0, parsed if isinstance(parsed, dict) else text))
-    key = lambda t: (t[0], t[1], t[2], json.dumps(t[3], sort_keys=True))
-    assert sorted(got, key=key) == sorted(want, key=key)
-
-
-def _valid(text):
-    try:
-        json.loads(text)
-        return True
-    except ValueError:
-        return False
+            want.append(((r["partition"], r["offset"], 0), ("text", text)))
+    kinds = {k: v[0] for k, v in want}
+    got = []
+    for r in hub_reports.batch_readings(spark, odd).collect():
+        k = (r["partition"], r["offset"], r["position"])
+        if kinds.get(k) == "json":
+            got.append((k, ("json", json.dumps(json.loads(r["reading"]), sort_keys=True))))
+        else:
+            got.append((k, ("text", r["reading"])))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
 def test_key_value_example(spark):

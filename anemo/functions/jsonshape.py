@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from anemo.functions.times import as_col
@@ -41,3 +43,24 @@ def field_type(v: Column, key: str) -> Column:
 
 def is_number_type(type_name: Column) -> Column:
     return type_name.isin(*NUMERIC_VARIANT_TYPES) | type_name.startswith("DECIMAL")
+
+
+@contextmanager
+def duplicate_keys_allowed(spark: SparkSession):
+    """Build variant parses that accept duplicate object keys (the last wins).
+
+    JSON objects may repeat a key and the payload parser keeps the last
+    value; the variant parser rejects such text unless told otherwise.  The
+    setting is captured when an expression is analysed, so it only needs to
+    hold while the DataFrame is built, and is restored afterwards.
+    """
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anemo.functions.headers import header_enqueued_time
-from anemo.functions.jsonshape import as_variant, field_type, is_number_type, variant_kind
+from anemo.functions.jsonshape import as_variant, duplicate_keys_allowed, field_type, is_number_type, variant_kind
 from anemo.functions.payload import decode_payload
 from anemo.functions.times import utc_date
 from anemo.operators.computed import with_computed
@@ -59,7 +59,8 @@ def payload_class(payload: Column | str = "value", parsed: Column | None = None,
 
 def classify_payloads(hub: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp", "value")) -> DataFrame:
     """Each record with its payload class; the payload is parsed once."""
-    parsed = with_computed(hub, "_v", as_variant(decode_payload("value")))
+    with duplicate_keys_allowed(hub.sparkSession):
+        parsed = with_computed(hub, "_v", as_variant(decode_payload("value")))
     parsed = with_computed(parsed, "_kind", variant_kind(F.col("_v")))
     return with_computed(parsed, "class", payload_class("value", F.col("_v"), F.col("_kind"))).select(*keep, "class")
 

@@ -340,3 +340,25 @@ def test_write_by_date_from_a_shuffled_input(spark, odd):
                 for r in src.groupBy("date").count().collect()}
     files = _files_per_date(path)
     assert all(files[d] <= math.ceil(n / 23) for d, n in per_date.items())
+
+
+def test_payload_classes_on_made_up_payloads(spark):
+    from anemo.operators.quality import classify_payloads
+
+    # Made-up payloads, one per class; a repeated key is still a JSON object.
+    rows = [
+        (None, "null"), ("", "empty"), ('[{"deviceId":"a"}]', "array"), ("oops", "malformed"), ("42", "malformed"),
+        ('{"timestamp":"2026-03-01 00:00:00","devi', "malformed"),
+        ('{"deviceid":"a","timestamp":"2026-03-01 00:00:00"}', "no_device"),
+        ('{"deviceId":7,"timestamp":"2026-03-01 00:00:00"}', "no_device"),
+        ('{"deviceId":"a"}', "no_time"), ('{"deviceId":"a","timestamp":"yesterday"}', "no_time"),
+        ('{"deviceId":"a","timestamp":"2026-03-01T00:00:00.5Z","rpm":"5"}', "type_error"),
+        ('{"deviceId":"a","timestamp":"2026-03-01 00:00:00","rpm":null,"angle":3}', "ok"),
+        ('{"deviceId":"a","deviceId":"b","timestamp":"2026-03-01 00:00:00"}', "ok"),
+    ]
+    df = spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], "offset long, v string").select(
+        F.lit(0).alias("partition"), "offset", F.lit(None).cast("timestamp").alias("timestamp"),
+        F.col("v").cast("binary").alias("value"),
+    )
+    got = [r["class"] for r in classify_payloads(df).orderBy("offset").collect()]
+    assert got == [r[1] for r in rows]

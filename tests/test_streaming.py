@@ -11,7 +11,7 @@ from anemo.sources.eventhubs import eventhubs_options, normalise_eventhubs
 from anemo.sources.files import folder_stream, read_table
 from anemo.sources.kafka import hub_connection_auth, kafka_options
 from anemo.sources.tables import register_table, table_scan
-from anemo.streaming.ingest import StoreLayout, bronze_ingest
+from anemo.streaming.ingest import StoreLayout, bronze_ingest, register_bronze
 from anemo.streaming.sinks import await_queries, stop_queries
 from tests.compare import assert_same, duck
 
@@ -52,6 +52,10 @@ def test_landing_then_split_equals_one_hop(spark, odd):
     assert landed.count() == read_table(spark, odd, "hub_records").count()
     assert landed.where(F.col("arrival_date") != F.to_date("timestamp")).count() == 0
     assert_same(_bronze(spark, StoreLayout(root)), duck(odd), ingest_jobs.KAFKA_BRONZE_INGEST_SQL)
+    names = register_bronze(spark, StoreLayout(root), {TURBINE_TABLE: "landing_turbine_raw",
+                                                       WEATHER_TABLE: "landing_weather_raw"}, deadline_seconds=10)
+    total = sum(table_scan(spark, n).count() for n in names.values())
+    assert total == read_table(spark, odd, "hub_records").count()
 
 
 def test_table_stream_reads_appends_once(spark, odd):

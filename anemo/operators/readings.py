@@ -11,12 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from anemo.functions.payload import decode_payload, parse_reading, partition_date
 from anemo.operators.computed import with_computed
 from anemo.schemas import (
     BRONZE_COLUMNS,
     READING_FIELDS,
+    READING_SCHEMA,
     TURBINE_COLUMNS,
     TURBINE_SIGNALS,
     TURBINE_TABLE,
@@ -26,29 +28,51 @@ from anemo.schemas import (
 )
 
 
-def with_reading(df: DataFrame, payload: str = "value", name: str = "reading") -> DataFrame:
+def reading_schema(fields: Sequence[str] | None = None) -> StructType:
+    """The declared reading schema, or the part of it holding ``fields``.
+
+    Parsing fewer fields gives the same values for those fields: other keys
+    are skipped, and text that is not a JSON object still yields nulls.
+    """
+    if fields is None:
+        return READING_SCHEMA
+    unknown = set(fields) - set(READING_FIELDS)
+    if unknown:
+        raise ValueError(f"not reading fields: {sorted(unknown)}")
+    return StructType([f for f in READING_SCHEMA.fields if f.name in fields])
+
+
+def with_reading(df: DataFrame, payload: str = "value", name: str = "reading",
+                 fields: Sequence[str] | None = None) -> DataFrame:
     """Add the parsed payload as a struct column, keeping the envelope.
 
     The parse is a generator over a one-element array, so every record is
     parsed exactly once: a filter on a parsed field stays above it instead
-    of being pushed down with a second copy of the parser.
+    of being pushed down with a second copy of the parser.  ``fields``
+    limits the parse to the fields a job uses.
     """
-    return with_computed(df, name, parse_reading(decode_payload(payload)))
+    return with_computed(df, name, parse_reading(decode_payload(payload), reading_schema(fields)))
 
 
-def reading_columns(reading: str = "reading") -> list[Column]:
+def reading_columns(reading: str = "reading", fields: Sequence[str] | None = None) -> list[Column]:
     """The reading's fields as top-level columns, then its partition date."""
-    fields = [F.col(f"{reading}.{f}").alias(f) for f in READING_FIELDS]
-    return fields + [partition_date(F.col(f"{reading}.timestamp")).alias("date")]
+    names = READING_FIELDS if fields is None else [f for f in READING_FIELDS if f in fields]
+    cols = [F.col(f"{reading}.{f}").alias(f) for f in names]
+    if "timestamp" in names:
+        cols.append(partition_date(F.col(f"{reading}.timestamp")).alias("date"))
+    return cols
 
 
-def flatten_reading(df: DataFrame, payload: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def flatten_reading(df: DataFrame, payload: str = "value", keep: Sequence[str] = (),
+                    fields: Sequence[str] | None = None) -> DataFrame:
     """Decode and parse each payload and promote its fields to columns.
 
-    The envelope is dropped except for the columns named in ``keep``.
+    The envelope is dropped except for the columns named in ``keep``; with
+    ``fields`` only those reading fields are parsed (the date comes with
+    ``timestamp``).
     """
-    parsed = with_reading(df, payload)
-    return parsed.select(*keep, *reading_columns())
+    parsed = with_reading(df, payload, fields=fields)
+    return parsed.select(*keep, *reading_columns(fields=fields))
 
 
 def is_weather() -> Column:

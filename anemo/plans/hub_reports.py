@@ -42,8 +42,12 @@ def _hub(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "hub_records")
 
 
-def _readings(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
-    return flatten_reading(_hub(spark, folder), keep=keep)
+def _readings(spark: SparkSession, folder: str, keep: Sequence[str] = (),
+              fields: Sequence[str] | None = None) -> DataFrame:
+    return flatten_reading(_hub(spark, folder), keep=keep, fields=fields)
+
+
+ID_TIME = ("timestamp", "deviceId")
 
 
 # --- decoding and parsing -------------------------------------------------
@@ -69,7 +73,7 @@ FROM parsed"""
 
 def hub_turbine_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings without a temperature, as the turbine table stores them."""
-    return turbine_readings(_readings(spark, folder))
+    return turbine_readings(_readings(spark, folder, fields=ID_TIME + ("temperature", "rpm", "angle")))
 
 
 HUB_TURBINE_READINGS_SQL = f"""WITH {PARSED}
@@ -79,7 +83,8 @@ FROM parsed WHERE r_temperature IS NULL"""
 
 def hub_weather_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with a temperature, as the weather table stores them."""
-    return weather_readings(_readings(spark, folder))
+    fields = ID_TIME + ("temperature", "humidity", "windspeed", "winddirection")
+    return weather_readings(_readings(spark, folder, fields=fields))
 
 
 HUB_WEATHER_READINGS_SQL = f"""WITH {PARSED}
@@ -94,7 +99,8 @@ def turbine_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     Every record without a parsed temperature counts as a turbine message,
     so unreadable payloads count under a null id.
     """
-    counts = metrics.count_by_device(turbine_readings(_readings(spark, folder)))
+    readings = _readings(spark, folder, fields=("deviceId", "temperature"))
+    counts = metrics.count_by_device(readings.where(F.col("temperature").isNull()))
     return metrics.ordered_counts(counts)
 
 
@@ -105,7 +111,8 @@ GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
 def hourly_turbine_counts(spark: SparkSession, folder: str, duration: str = "1 hour") -> DataFrame:
     """Turbine messages per device per one-hour event-time window."""
-    turbines = turbine_readings(_readings(spark, folder))
+    readings = _readings(spark, folder, fields=ID_TIME + ("temperature",))
+    turbines = readings.where(F.col("temperature").isNull())
     return metrics.ordered_windows(metrics.tumbling_count(turbines, "deviceId", duration))
 
 
@@ -258,7 +265,8 @@ FROM t WHERE header_time IS NULL OR header_time <> timestamp"""
 
 def watermark_late_records(spark: SparkSession, folder: str, delay: str = "10 minutes") -> DataFrame:
     """Readings a watermark of ``delay`` behind the latest reading would drop."""
-    readings = _readings(spark, folder, keep=("partition", "offset", F.col("timestamp").alias("hub_time")))
+    readings = _readings(spark, folder, keep=("partition", "offset", F.col("timestamp").alias("hub_time")),
+                         fields=ID_TIME)
     events = readings.select("partition", "offset", "hub_time", "deviceId", F.col("timestamp").alias("device_time"))
     late = watermark_lateness(events, "device_time", ("hub_time", "partition", "offset"), delay)
     return late.select("partition", "offset", "deviceId", "device_time", "watermark", "behind_ms")
@@ -278,7 +286,7 @@ FROM w WHERE device_time < watermark"""
 
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Readings with a temperature: the recomputed alert beside the reported one."""
-    readings = _readings(spark, folder, keep=("partition", "offset", "headers"))
+    readings = _readings(spark, folder, keep=("partition", "offset", "headers"), fields=ID_TIME + ("temperature",))
     with_alert = threshold_alert(readings.where(F.col("temperature").isNotNull()), name="temperature_alert")
     return with_alert.select(
         "partition", "offset", "deviceId", "timestamp", "temperature", "temperature_alert",
@@ -297,7 +305,7 @@ FROM parsed WHERE r_temperature IS NOT NULL"""
 
 def alert_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per device and day: messages that reported an alert, none, or no readable flag."""
-    readings = _readings(spark, folder, keep=(reported_alert_text("headers").alias("alert_text"),))
+    readings = _readings(spark, folder, keep=(reported_alert_text("headers").alias("alert_text"),), fields=ID_TIME)
     return metrics.alert_counts(readings)
 
 
@@ -313,7 +321,7 @@ FROM parsed GROUP BY 1, 2"""
 
 def device_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     """First and last reading time, messages and last hub time per device."""
-    readings = _readings(spark, folder, keep=(F.col("timestamp").alias("hub_time"),))
+    readings = _readings(spark, folder, keep=(F.col("timestamp").alias("hub_time"),), fields=ID_TIME)
     return metrics.activity_span(readings)
 
 
@@ -330,7 +338,8 @@ def approx_distinct_devices_daily(spark: SparkSession, folder: str) -> DataFrame
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that reached the hub on a later UTC day than their device day."""
-    readings = _readings(spark, folder, keep=("partition", "offset", F.col("timestamp").alias("hub_time")))
+    readings = _readings(spark, folder, keep=("partition", "offset", F.col("timestamp").alias("hub_time")),
+                         fields=ID_TIME)
     return quality.late_arrivals(readings)
 
 
@@ -493,7 +502,7 @@ def device_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings of each device id (case, white space, dash variants) and which id they stand for."""
     from anemo.operators import fleet
 
-    return fleet.device_id_variants(_readings(spark, folder))
+    return fleet.device_id_variants(_readings(spark, folder, fields=ID_TIME))
 
 
 DEVICE_ID_VARIANTS_SQL = f"""WITH {PARSED},

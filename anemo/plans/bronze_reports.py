@@ -235,3 +235,36 @@ g AS (SELECT *, row_number() OVER (PARTITION BY deviceId ORDER BY timestamp)
               - row_number() OVER (PARTITION BY deviceId, idle ORDER BY timestamp) AS grp FROM p)
 SELECT deviceId, min(timestamp) AS idle_start, max(timestamp) AS idle_end, count(*) AS readings
 FROM g WHERE idle GROUP BY deviceId, grp"""
+
+
+def bronze_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each device's stored readings trail the hub, per bronze table.
+
+    The latest hub record time is one value (an aggregate of the capture);
+    each table's rows per device give the latest stored reading, and the gap
+    between the two shows a stalled ingest or a device gone quiet.
+    """
+    hub_latest = table(spark, folder, "hub_records", spread_rows=False).agg(F.max("timestamp")).first()[0]
+    latest = F.lit(hub_latest).cast("timestamp")
+    parts = []
+    for name in ("turbine_landed", "weather_landed"):
+        per_device = table(spark, folder, name).groupBy("deviceId").agg(
+            F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("latest_reading")
+        )
+        parts.append(per_device.select(
+            F.lit(name).alias("source"), "deviceId", "readings", "latest_reading", latest.alias("hub_latest"),
+            F.floor((F.unix_micros(latest) - F.unix_micros("latest_reading")) / F.lit(1_000_000)).cast("long")
+            .alias("trailing_seconds"),
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+BRONZE_FRESHNESS_SQL = """WITH h AS (SELECT max(timestamp) AS hub_latest FROM hub_records),
+d AS (SELECT 'turbine_landed' AS source, deviceId, count(*) AS readings, max(timestamp) AS latest_reading
+      FROM turbine_landed GROUP BY 2
+      UNION ALL
+      SELECT 'weather_landed' AS source, deviceId, count(*) AS readings, max(timestamp) AS latest_reading
+      FROM weather_landed GROUP BY 2)
+SELECT source, deviceId, readings, latest_reading, hub_latest,
+       (epoch_us(hub_latest) - epoch_us(latest_reading)) // 1000000 AS trailing_seconds
+FROM d, h"""

@@ -21,17 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.text import lower_ascii, word_array
-from anemo.session import run_folder
+from anemo.session import checkpoint_root, run_folder
 
 #: Ends every document.  No word holds a blank, so it cannot be mistaken for one.
 END = " "
-FREQUENT_WORDS = 1 << 16
+#: A word is frequent if it makes up more than this share of all tokens, so there are at most as
+#: many frequent words as fit into the whole, and no other word can skew a join.
+FREQUENT_SHARE = 2.0**-19
 CLASSES = 32
-FEATURE_ROWS = 1 << 15
+FEATURE_ROWS = 1 << 14
 #: Which words before the next one make a feature: an n-gram, or single words with gaps.
 FEATURES = ((1,), (1, 2), (2,), (3,), (4,))
 SAMPLE_DOCUMENTS = 2000
-TASKS, ROUNDS, BATCH, RATE = 8, 3, 1024, 0.3
+TASKS, ROUNDS, BATCH, RATE = 6, 3, 1024, 0.3
 SLICE_BYTES = 8 << 20
 
 
@@ -58,9 +60,9 @@ def count_words(docs: DataFrame) -> DataFrame:
     return found.groupBy(F.xxhash64("w").alias("word")).count()
 
 
-def learn_vocabulary(counts: DataFrame, size: int = FREQUENT_WORDS) -> Vocabulary:
+def learn_vocabulary(counts: DataFrame, share: float = FREQUENT_SHARE) -> Vocabulary:
     total = counts.agg(F.sum("count"), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(size).toPandas().sort_values("word")
+    top = counts.where(F.col("count") > (total[0] or 0) * share).toPandas().sort_values("word")
     return Vocabulary(top["word"].to_numpy(np.int64), top["count"].to_numpy(np.int64), int(total[0] or 0), int(total[1]))
 
 
@@ -139,7 +141,7 @@ class Model(NamedTuple):
 
 def cluster_words(sample: list[np.ndarray], frequent: int, classes: int = CLASSES) -> np.ndarray:
     """Group frequent words by the company they keep: k-means on neighbour counts."""
-    ids = np.concatenate([np.append(s, frequent) for s in sample] or [np.zeros(0, np.int64)])
+    ids = np.concatenate([np.append(s, np.int32(frequent)) for s in sample] or [np.zeros(0, np.int32)])
     seen = np.bincount(ids, minlength=frequent + 1)[:frequent]
     common = np.argsort(-seen, kind="stable")[:64]
     column = np.full(frequent + 1, -1)
@@ -158,7 +160,7 @@ def cluster_words(sample: list[np.ndarray], frequent: int, classes: int = CLASSE
     for _ in range(12 if len(centres) else 0):
         group = (table @ centres.T).argmax(axis=1)
         sums = np.zeros_like(centres)
-        np.add.at(sums, group, table * seen[:, None])
+        np.add.at(sums, group, table * seen[:, None].astype(np.float32))
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
     return group
 
@@ -192,13 +194,15 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int =
     weights come from the sample, which follows hashed ids.  In each round
     every task makes gradient updates on its part, and their mean is kept.
     """
-    frequent = len(vocabulary.hashes)
+    checkpoint_root(docs.sparkSession)
+    context = docs.sparkSession.sparkContext
+    frequent, words = len(vocabulary.hashes), context.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in _slices(batch.column(1)):
                 hashes, bounds = tokens_of(texts)
-                ids = vocabulary.find(hashes)
+                ids = words.value.find(hashes).astype(np.int32)
                 parts = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(parts, pa.binary())], ["turn", "ids"])
 
@@ -206,8 +210,8 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int =
     turn = F.xxhash64("doc_id", "text")
     share = F.pmod(turn, F.lit(1 << 30)) / float(1 << 30)
     chosen = docs.where(share < sample_documents / max(total, 1)).select(turn.alias("turn"), "text")
-    encoded = chosen.mapInArrow(encode, "turn long, ids binary").orderBy("turn").collect()
-    sample = [np.frombuffer(r.ids, np.int64) for r in encoded]
+    encoded = chosen.mapInArrow(encode, "turn long, ids binary").checkpoint()
+    sample = [np.frombuffer(r.ids, np.int32) for r in encoded.orderBy("turn").collect()]
 
     classes = np.append(cluster_words(sample, frequent), CLASSES)
     known = np.bincount(classes[:-1], vocabulary.counts, CLASSES + 1)
@@ -219,19 +223,16 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int =
     model = Model(classes, shares, bias, np.zeros((FEATURE_ROWS, CLASSES + 1), np.float32))
     if not sample:
         return model
-    context = docs.sparkSession.sparkContext
-    spread = docs.sparkSession.createDataFrame(
-        [(i % TASKS, bytes(r.ids)) for i, r in enumerate(encoded)], "task int, ids binary"
-    )
+    spread = encoded.withColumn("task", F.pmod("turn", F.lit(TASKS)))
     for number in range(ROUNDS):
         shared = context.broadcast(model)
 
         def step(rows: pa.Table) -> pa.Table:
-            part = [np.frombuffer(v.as_py(), np.int64) for v in rows["ids"]]
+            part = [np.frombuffer(v.as_py(), np.int32) for v in rows.sort_by("turn")["ids"]]
             return pa.table({"weights": [_update(shared.value, part, TASKS * number + rows["task"][0].as_py()).tobytes()]})
 
         updated = spread.groupBy("task").applyInArrow(step, "weights binary").collect()
-        mean = sum(np.frombuffer(r.weights, np.float32) for r in updated) / len(updated)
+        mean = np.mean([np.frombuffer(r.weights, np.float32) for r in updated], axis=0)
         model = model._replace(weights=mean.reshape(model.weights.shape))
         shared.unpersist()
     return model

@@ -12,19 +12,39 @@ from anemo.functions.times import as_col
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def as_one_element(text: Column) -> Column:
+    """The text inside brackets: a JSON array of one element if the text is one JSON value.
+
+    JSON readers stop at the end of the first value; inside an array, text
+    that follows it is an error or a second element.
+    """
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _only(text: Column, element: str) -> Column:
+    """The text read as one value of type ``element``; null if it is anything else."""
+    found = F.from_json(as_one_element(text), f"array<{element}>", STRICT)
+    return F.get(F.transform(F.array(found), lambda f: F.when(F.size(f) == 1, F.get(f, F.lit(0)))), F.lit(0))
+
+
 def object_keys(text: Column | str) -> Column:
     """Top-level keys of a JSON object, case kept; null for anything else."""
-    return F.json_object_keys(as_col(text))
+    return F.map_keys(_only(as_col(text), "map<string,string>"))
 
 
 def array_length(text: Column | str) -> Column:
     """Element count of a valid JSON array; null for anything else."""
-    return F.json_array_length(as_col(text))
+    length = F.size(_only(as_col(text), "array<string>"))
+    return F.when(length >= 0, length)
 
 
 def as_variant(text: Column | str) -> Column:
-    """Payload text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(as_col(text))
+    """Payload text as a VARIANT, or null when it is not one valid JSON value."""
+    inside = F.try_parse_json(as_one_element(as_col(text)))
+    return F.when(F.variant_get(inside, "$[1]", "variant").isNull(), F.variant_get(inside, "$[0]", "variant"))
 
 
 def variant_kind(v: Column) -> Column:

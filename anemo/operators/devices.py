@@ -13,12 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from anemo.functions.jsonshape import object_keys
 from anemo.functions.times import as_col
 
-MAX_DEVICE_TYPES = 1000
-
 
 @dataclass(frozen=True)
 class DeviceType:
@@ -46,14 +45,9 @@ ATMOSPHERIC_V1 = DeviceType(
 DEFAULT_DEVICE_TYPES = (TURBINE_V1, ATMOSPHERIC_V1)
 
 
-def load_device_types(registry: DataFrame, limit: int = MAX_DEVICE_TYPES) -> list[DeviceType]:
-    """Read the device-type registry, ordered by priority then name.
-
-    The registry becomes expressions in the plan, so its size is checked.
-    """
-    rows = registry.select("type_name", "required_keys", "signals", "target_table", "priority").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"device-type registry holds more than {limit} types")
+def load_device_types(registry: DataFrame) -> list[DeviceType]:
+    """Read the device-type registry, ordered by priority then name."""
+    rows = registry.select("type_name", "required_keys", "signals", "target_table", "priority").collect()
     types = [
         DeviceType(
             r["type_name"],
@@ -139,10 +133,18 @@ def declared_keys(types: Sequence[DeviceType]) -> list[str]:
     return sorted(keys)
 
 
-def type_reading_schema(t: DeviceType) -> str:
-    """The parse schema of one device type: time, id and its typed signals."""
-    signals = ", ".join(f"`{name}` {dtype}" for name, dtype in t.signals)
-    return "`timestamp` timestamp, `deviceId` string" + (f", {signals}" if signals else "")
+def registered_reading_schema(types: Sequence[DeviceType]) -> StructType:
+    """One parse schema for all types: time, id and every declared signal.
+
+    A signal that types declare differently is read as text.
+    """
+    signals: dict[str, str] = {}
+    for name, kind in (signal for t in types for signal in t.signals):
+        signals[name] = kind if signals.get(name, kind) == kind else "string"
+    schema = StructType().add("timestamp", "timestamp").add("deviceId", "string")
+    for name, kind in signals.items():
+        schema = schema.add(name, kind)
+    return schema
 
 
 def table_columns(t: DeviceType) -> list[str]:

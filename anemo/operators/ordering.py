@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_SLICES = 512
-
 
 def slice_of(df: DataFrame, column: str, slices: int) -> Column:
     """The slice number of each row: how many slice bounds its value exceeds."""
@@ -39,7 +37,7 @@ def running_max_before(df: DataFrame, value: str, order: Sequence[str], slices:
     themselves.
     """
     spark = df.sparkSession
-    n = min(slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1), MAX_SLICES)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.withColumn("_slice", slice_of(df, order[0], n))
     within = Window.partitionBy("_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
         Window.unboundedPreceding, -1

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from anemo.functions.headers import header_enqueued_time
 from anemo.functions.jsonshape import as_variant, duplicate_keys_allowed, field_type, is_number_type, variant_kind
-from anemo.functions.payload import decode_payload
+from anemo.functions.payload import decode_payload, reading_time
 from anemo.functions.times import utc_date
 from anemo.operators.computed import with_computed
 
 NUMERIC_SIGNALS = ("temperature", "humidity", "windspeed", "rpm", "angle")
 
-# Accepted reading-time text: 'yyyy-MM-dd HH:mm:ss', or ISO 8601 with 'T',
-# an optional fraction and 'Z'.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\.\d+)?Z)$"
-
 PAYLOAD_CLASSES = ("null", "empty", "array", "malformed", "no_device", "no_time", "type_error", "ok")
 
 
@@ -37,9 +33,7 @@ def payload_class(payload: Column | str = "value", parsed: Column | None = None,
     kind = kind if kind is not None else variant_kind(v)
     ts_type = field_type(v, "timestamp")
     ts_text = F.variant_get(v, "$.timestamp", "string")
-    time_ok = (ts_type == "STRING") & ts_text.rlike(TIME_TEXT_PATTERN) & F.try_to_timestamp(
-        F.regexp_replace(F.regexp_replace(ts_text, "T", " "), "Z$", "")
-    ).isNotNull()
+    time_ok = (ts_type == "STRING") & reading_time(ts_text).isNotNull()
     bad_signal = None
     for s in NUMERIC_SIGNALS:
         t = field_type(v, s)

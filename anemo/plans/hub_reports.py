@@ -427,7 +427,7 @@ def corrupt_payload_report(spark: SparkSession, folder: str, quarantine: str | N
     classified.where(F.col("class") != "ok").write.mode("errorifexists").partitionBy("class").parquet(target)
     # The quarantine holds every bad record, so the bad counts come from it and
     # 'ok' is the rest of the table; the capture is classified only once.
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(classified.schema).parquet(target)
     bad = stored.groupBy("class").agg(F.count(F.lit(1)).alias("records"))
     total = table(spark, folder, "hub_records", spread_rows=False).count()
     bad_total = stored.count()

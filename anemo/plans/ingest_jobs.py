@@ -19,7 +19,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from anemo.functions.payload import decode_payload, parse_reading
 from anemo.operators.batches import explode_batch
-from anemo.operators.devices import load_device_types, match_device_type, typed_signals_key_value
+from anemo.operators.computed import with_computed
+from anemo.operators.devices import load_device_types, match_device_type, registered_reading_schema, typed_signals_key_value
 from anemo.operators.readings import bronze_table_rows, flatten_reading, reading_columns
 from anemo.plans.common import table
 from anemo.plans.oracle import parsed_cte, reading_fields
@@ -75,16 +76,18 @@ def register_and_read(spark: SparkSession, layout: StoreLayout, deadline_seconds
                       queries: dict[str, StreamingQuery] | None = None) -> DataFrame:
     """Register both bronze tables under fresh names and read them by name.
 
-    Registration waits for each sink's first commit (or the stream's end).
+    Registration waits for each sink's first commit; the tables are read once
+    the streams have ended, so that every micro-batch is in them.
     """
     suffix = run_suffix()
-    frames = {}
+    names = {}
     for route, schema in BRONZE_SCHEMAS.items():
-        name = register_table(
+        names[route] = register_table(
             spark, f"{route}_{suffix}", layout.table(route), "parquet", deadline_seconds, schema, ("date",),
             query=(queries or {}).get(route),
         )
-        frames[route] = table_scan(spark, name).select(*schema.fieldNames())
+    await_queries(queries or {})
+    frames = {route: table_scan(spark, name).select(*BRONZE_SCHEMAS[route].fieldNames()) for route, name in names.items()}
     return bronze_table_rows(frames[TURBINE_TABLE], frames[WEATHER_TABLE])
 
 
@@ -108,9 +111,7 @@ def kafka_bronze_ingest(spark: SparkSession, folder: str, root: str | None = Non
     """
     layout = StoreLayout(root or run_folder(spark, "kafka-bronze"))
     queries = bronze_ingest(_hub_stream(spark, folder), layout, trigger=AVAILABLE_NOW)
-    rows = register_and_read(spark, layout, deadline_seconds, queries)
-    await_queries(queries)
-    return rows
+    return register_and_read(spark, layout, deadline_seconds, queries)
 
 
 def eventhubs_bronze_ingest(spark: SparkSession, folder: str, root: str | None = None,
@@ -118,9 +119,7 @@ def eventhubs_bronze_ingest(spark: SparkSession, folder: str, root: str | None =
     """The same bronze ingest, fed through the Event Hubs interface."""
     layout = StoreLayout(root or run_folder(spark, "eventhubs-bronze"))
     queries = bronze_ingest(normalise_eventhubs(_bodies_stream(spark, folder)), layout, trigger=AVAILABLE_NOW)
-    rows = register_and_read(spark, layout, deadline_seconds, queries)
-    await_queries(queries)
-    return rows
+    return register_and_read(spark, layout, deadline_seconds, queries)
 
 
 def _bronze_sql(table: str, payload: str) -> str:
@@ -162,7 +161,7 @@ def batched_message_ingest(spark: SparkSession, folder: str, root: str | None =
     """
     layout = StoreLayout(root or run_folder(spark, "batched"))
     elements = explode_batch(_hub_stream(spark, folder), keep=("partition", "offset"))
-    readings = elements.withColumn("reading", parse_reading(F.col("reading"))).select(
+    readings = with_computed(elements.withColumnRenamed("reading", "text"), "reading", parse_reading("text")).select(
         "partition", "offset", "position", *reading_columns()
     )
     keys = ("partition", "offset", "position")
@@ -213,10 +212,8 @@ def key_value_signal_stream(spark: SparkSession, folder: str, root: str | None =
     layout = StoreLayout(root or run_folder(spark, "key-value"))
     hub = _hub_stream(spark, folder).withColumn("payload", decode_payload("value"))
     matched = match_device_type(hub, types, "payload")
-    readings = matched.withColumn("reading", parse_reading(F.col("payload"))).select(
-        "device_type", F.col("reading.deviceId").alias("deviceId"), F.col("reading.timestamp").alias("timestamp"),
-        *[F.col(f"reading.{f}").alias(f) for f in READING_FIELDS if f not in ("deviceId", "timestamp")],
-    )
+    schema = registered_reading_schema(types)
+    readings = with_computed(matched, "reading", parse_reading("payload", schema)).select("device_type", "reading.*")
     kv = typed_signals_key_value(readings, types)
     query = partitioned_sink(kv, layout.table("signals_kv"), layout.checkpoint("signals_kv"), trigger=AVAILABLE_NOW,
                              partition_by=())
@@ -319,12 +316,6 @@ def strict_routing_with_rejects(spark: SparkSession, folder: str, root: str | No
     return stored.select("partition", "offset", "type_name", F.col("target_table").cast("string"))
 
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return it read back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 STRICT_ROUTING_WITH_REJECTS_SQL = """WITH src AS (SELECT partition, "offset", decode(value) AS txt, row_number() OVER () AS rid FROM hub_records),
 obj AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'OBJECT'
                       THEN json_keys(try_cast(txt AS JSON)) END AS keys FROM src),

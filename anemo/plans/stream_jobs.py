@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anemo.operators import metrics
 from anemo.schemas import TURBINE_COLUMNS, TURBINE_SCHEMA
 from anemo.session import run_suffix, use_utc
-from anemo.sources.files import table_stream
+from anemo.sources.files import stream_location, table_stream
 from anemo.sources.tables import register_table
 from anemo.sources.tables import table_stream as catalog_stream
 from anemo.streaming.snapshot import stream_snapshot
@@ -75,8 +75,8 @@ def bronze_table_stream(spark: SparkSession, folder: str, name: str | None = Non
     """The turbine table, registered by name, read as a stream to the end."""
     use_utc(spark)
     table_name = name or f"turbine_landed_{run_suffix()}"
-    register_table(spark, table_name, folder.rstrip("/"), "parquet", schema=TURBINE_SCHEMA,
-                   options={"pathGlobFilter": "turbine_landed.parquet"})
+    location, options = stream_location(spark, folder, "turbine_landed")
+    register_table(spark, table_name, location, "parquet", schema=TURBINE_SCHEMA, options=options)
     rows = stream_snapshot(catalog_stream(spark, table_name), mode="append")
     return rows.select(*TURBINE_COLUMNS)
 

@@ -18,22 +18,36 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store that Spark reads is a folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(at).isDirectory()
+
+
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, dict[str, str]]:
+    """Where a file stream finds one table, and the options that pick its files.
+
+    A table stored as a folder of part files is streamed from there.  A
+    stream cannot start from a lone file, which is picked out of its folder.
+    """
+    path = table_path(folder, name)
+    return (path, {}) if is_folder(spark, path) else (folder.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"})
+
+
 def table_stream(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the files of one table in ``folder``.
 
-    A file stream needs a folder, so the table's file is picked out of it by
-    name.  The schema is declared (or taken from the stored file's footer),
-    never inferred from the data.
+    The schema is declared (or taken from the stored files' footers), never
+    inferred from the data.
     """
-    if schema is None:
-        schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    location, options = stream_location(spark, folder, name)
+    reader = spark.readStream.schema(schema or read_table(spark, folder, name).schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(location)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:

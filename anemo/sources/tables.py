@@ -67,7 +67,8 @@ def wait_for_commit(spark: SparkSession, path: str, fmt: str = "parquet", deadli
     """
     deadline = time.monotonic() + deadline_seconds
     while not has_commit(spark, path, fmt, options, query):
-        if time.monotonic() >= deadline:
+        # A stream may take long over its first batch; it ends the wait itself, also if it fails.
+        if time.monotonic() >= deadline and query is None:
             raise TimeoutError(f"no committed data at {path} within {deadline_seconds} s")
         time.sleep(poll_seconds)
 

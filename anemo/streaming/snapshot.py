@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,10 @@ def stream_snapshot(
     await_queries([query])
     try:
         out = spark.read.schema(df.schema).parquet(result_path)
-    except Exception:
+    except AnalysisException as error:
+        # Without any input no batch ran, and nothing was written.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         out = spark.createDataFrame([], df.schema)
     if order_by:
         out = out.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])

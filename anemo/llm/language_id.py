@@ -249,7 +249,11 @@ def evaluate_languages(docs: DataFrame) -> DataFrame:
     return identify_languages(rows, ~held_out()).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
-    """The documents in one recognisable language; others are rejected."""
+def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
+    """The documents with a recognisable language.
+
+    Rejects texts without letters, and those whose best language is hardly
+    likelier than the others.  Texts that mix languages stay.
+    """
     found = identify_languages(docs)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(docs.columns)

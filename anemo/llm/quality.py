@@ -23,6 +23,7 @@ from anemo.session import run_folder
 TRAINING_DOCUMENTS = 6000
 MARKED_WORDS = 2000
 MIN_WORD_DOCUMENTS = 4
+PARTS = 4
 KEEP_ABOVE = 0.5
 #: Site tables up to this many rows are sent to every task, larger ones are joined by a shuffle.
 BROADCAST_SITES = 100_000
@@ -44,8 +45,8 @@ class Judge(NamedTuple):
         return np.clip(1 / (1 + np.exp(-odds)), EPSILON, 1 - EPSILON)
 
 
-def _folded(text: str) -> list[str]:
-    return [w.strip(".,!?;:\"'()") for w in text.lower().split()]
+def _terms(text: str) -> set[str]:
+    return {w.strip(".,!?;:\"'()") for w in text.lower().split()}
 
 
 def features(text: str, marks: dict[str, float]) -> list[float]:
@@ -54,7 +55,7 @@ def features(text: str, marks: dict[str, float]) -> list[float]:
     chars, count = max(len(text), 1), max(len(words), 1)
     upper = sum(map(str.isupper, words)) / count
     plain = sum(map(str.isalpha, (w.rstrip(".,;:?!") for w in words))) / count
-    against = sorted((marks[w] for w in marks.keys() & set(_folded(text))), reverse=True)[:3]
+    against = sorted((marks[w] for w in marks.keys() & _terms(text)), reverse=True)[:3]
     against += [0.0] * (3 - len(against))
     return [
         math.log(count), upper, plain, len(set(words)) / math.sqrt(count), text.count("!") / count, text.count("|") / count,
@@ -62,23 +63,30 @@ def features(text: str, marks: dict[str, float]) -> list[float]:
     ]
 
 
-def train_judge(rows: list[tuple[str, bool]]) -> Judge:
-    """Fit on (text, wanted) pairs."""
-    wanted = np.array([w for _, w in rows], bool)
-    good, bad = Counter(), Counter()
-    # One half finds the marked words and the other weighs them, so that chance marks get no weight.
-    for text, keep in rows[::2]:
-        (good if keep else bad).update(set(_folded(text)))
-    n_good, n_bad = sum(wanted[::2]), sum(~wanted[::2])
+def marked_terms(rows: list[tuple[str, bool]]) -> dict[str, float]:
+    """Terms that speak against a text, with their log odds, from (text, wanted) pairs."""
+    good, bad, n_good = Counter(), Counter(), 0
+    for text, keep in rows:
+        (good if keep else bad).update(_terms(text))
+        n_good += keep
     odds = {
-        w: math.log((n + 0.5) / (n_bad + 1)) - math.log((good[w] + 0.5) / (n_good + 1))
+        w: math.log((n + 0.5) / (len(rows) - n_good + 1)) - math.log((good[w] + 0.5) / (n_good + 1))
         for w, n in bad.items() if w and n + good[w] >= MIN_WORD_DOCUMENTS
     }
-    marks = dict(sorted(((w, o) for w, o in odds.items() if o > 1), key=lambda x: (-x[1], x[0]))[:MARKED_WORDS])
-    half = rows[1::2] or rows
-    table = np.array([features(t, marks) for t, _ in half] or [features("", marks)])
+    return dict(sorted(((w, o) for w, o in odds.items() if o > 1), key=lambda x: (-x[1], x[0]))[:MARKED_WORDS])
+
+
+def train_judge(rows: list[tuple[str, bool]]) -> Judge:
+    """Fit on (text, wanted) pairs."""
+    # Each part is weighed with the terms that the others mark, so that chance marks get no weight.
+    parts = [rows[i::PARTS] for i in range(PARTS)]
+    table, target = [], []
+    for i, part in enumerate(parts):
+        marks = marked_terms([r for j, other in enumerate(parts) if j != i for r in other])
+        table += [features(text, marks) for text, _ in part]
+        target += [float(keep) for _, keep in part]
+    marks, table, target = marked_terms(rows), np.array(table or [features("", {})]), np.array(target)
     judge = Judge(marks, table.mean(axis=0), table.std(axis=0) + 1e-3, np.zeros(table.shape[1] + 1))
-    target = np.array([w for _, w in half], float)
     if not 0 < target.sum() < len(target):
         judge.weights[0] = 8.0 if not len(target) or target.all() else -8.0
         return judge

@@ -10,7 +10,7 @@ def test_held_out_labels(spark, data_root):
     assert got.count() == docs.count()
     rows = got.join(labels.where("doc_id % 2 = 1"), "doc_id").select("kept", "toxic", labels.quality).collect()
     share = lambda quality, toxic: np.mean([r.kept for r in rows if (r.quality, r.toxic) == (quality, toxic)])
-    assert share(1, 0) > 0.97 and share(0, 0) < 0.2 and share(1, 1) < 0.2
+    assert share(1, 0) > 0.97 and share(0, 0) < 0.2 and share(1, 1) < 0.12
 
 
 def test_sparse_sites_are_shrunk(spark):

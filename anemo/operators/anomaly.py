@@ -3,10 +3,10 @@
 The model is a table of robust statistics per device type, device and
 signal: the median and the median absolute deviation (MAD), from mergeable
 quantile sketches, so training is one grouped aggregation however skewed the
-fleet is.  A fleet-wide row per type and signal covers devices with too few
-readings of their own.  A reading's score is its distance from the median in
-robust standard deviations (1.4826 MAD); scores above the threshold are
-anomalies.
+fleet is.  A device's statistics are shrunk toward those of the fleet, the
+more the fewer readings it has.  A reading's score is its distance from the
+median in robust standard deviations (1.4826 MAD); scores above the threshold
+are anomalies.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 MAD_TO_SIGMA = 1.4826
 DEFAULT_THRESHOLD = 6.0
-MIN_DEVICE_READINGS = 30
+#: How many readings of a device weigh as much as the fleet's statistics.
+FLEET_WEIGHT = 30
 
 
 def long_signals(df: DataFrame, device_type: str, signals: Sequence[str]) -> DataFrame:
@@ -35,7 +36,9 @@ def _robust(df: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", 0.5, accuracy).alias("median"),
     )
-    dev = df.join(stats.select(*keys, "median"), list(keys)).withColumn("absdev", F.abs(F.col("value") - F.col("median")))
+    medians = stats.select(*keys, "median")
+    # The fleet has one row per type and signal, so it may go to every task.
+    dev = df.join(medians if "deviceId" in keys else F.broadcast(medians), list(keys)).withColumn("absdev", F.abs(F.col("value") - F.col("median")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("absdev", 0.5, accuracy).alias("mad"))
     return stats.join(mad, list(keys))
 
@@ -53,29 +56,28 @@ def fit_signal_model(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def score_signals(readings: DataFrame, model: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                  min_readings: int = MIN_DEVICE_READINGS) -> DataFrame:
-    """Score readings against their device's statistics, else the fleet's.
+                  fleet_weight: float = FLEET_WEIGHT) -> DataFrame:
+    """Score readings against their device's statistics, shrunk toward the fleet's.
 
-    A MAD of zero (a signal that never varies) makes any change an anomaly
-    and no change normal.
+    ``device_weight`` (0 to 1) says how far the device's own count.  A MAD of
+    zero (a signal that never varies) makes any change an anomaly and no
+    change normal.  Signals that the model does not know have no score.
     """
-    device = model.where((F.col("scope") == "device") & (F.col("n") >= min_readings)).select(
-        "deviceType", "deviceId", "signal", F.col("median").alias("d_median"), F.col("mad").alias("d_mad")
+    device = model.where("scope = 'device'").select(
+        "deviceType", "deviceId", "signal", "n", F.col("median").alias("d_median"), F.col("mad").alias("d_mad")
     )
-    fleet = model.where(F.col("scope") == "fleet").select(
+    fleet = model.where("scope = 'fleet'").select(
         "deviceType", "signal", F.col("median").alias("f_median"), F.col("mad").alias("f_mad")
     )
-    joined = readings.join(device, ["deviceType", "deviceId", "signal"], "left").join(fleet, ["deviceType", "signal"], "left")
-    use_device = F.col("d_median").isNotNull()
-    median = F.when(use_device, F.col("d_median")).otherwise(F.col("f_median"))
-    mad = F.when(use_device, F.col("d_mad")).otherwise(F.col("f_mad"))
-    dist = F.abs(F.col("value") - median)
-    score = F.when(mad > 0, dist / (F.lit(MAD_TO_SIGMA) * mad)).when(dist == 0, F.lit(0.0)).otherwise(
-        F.lit(float("inf"))
+    joined = readings.join(device, ["deviceType", "deviceId", "signal"], "left").join(
+        F.broadcast(fleet), ["deviceType", "signal"], "left"
     )
-    return joined.select(
+    own = F.coalesce(F.col("n") / (F.col("n") + fleet_weight), F.lit(0.0))
+    shrunk = lambda name: own * F.coalesce(f"d_{name}", F.lit(0.0)) + (1 - own) * F.col(f"f_{name}")
+    placed = joined.select(
         "deviceType", "deviceId", "timestamp", "signal", "value",
-        median.alias("median"), mad.alias("mad"),
-        F.when(use_device, F.lit("device")).otherwise(F.lit("fleet")).alias("baseline"),
-        score.alias("score"),
-    ).withColumn("is_anomaly", F.col("score") > F.lit(threshold))
+        shrunk("median").alias("median"), shrunk("mad").alias("mad"), own.alias("device_weight"),
+    )
+    dist = F.abs(F.col("value") - F.col("median"))
+    score = F.when(F.col("mad") > 0, dist / (MAD_TO_SIGMA * F.col("mad"))).when(dist == 0, 0.0).when(dist > 0, float("inf"))
+    return placed.withColumn("score", score).withColumn("is_anomaly", F.col("score") > threshold)

@@ -69,31 +69,28 @@ def resent_payloads(hub: DataFrame) -> DataFrame:
 
     Copies of one record (same partition and offset) count once.  The counting
     runs on a SHA-256 digest of the payload, so the large payloads are not
-    shuffled to find the resends; only payloads that were resent are fetched
-    afterwards, by a join on (key, digest) whose strategy Spark picks from
-    the runtime size of the resent set.
+    shuffled to find the resends.  Each group then fetches its payload from
+    its first record only, however often the payload was sent.
     """
     sent = hub.where(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn(
         "_digest", F.sha2("value", 256)
     )
-    identities = sent.groupBy("key", "_digest", "partition", "offset").agg(F.min("timestamp").alias("ts"))
+    identities = sent.groupBy("key", "_digest", "partition", "offset").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
     resent = identities.groupBy("key", "_digest").agg(
         F.count(F.lit(1)).alias("sends"),
-        F.min("ts").alias("first_offset_time"),
-        F.max("ts").alias("last_offset_time"),
+        F.min("first").alias("first_offset_time"),
+        F.max("last").alias("last_offset_time"),
+        F.min(F.struct("partition", "offset")).alias("at"),
     ).where(F.col("sends") >= 2)
-    r = resent.alias("r")
-    s = sent.select("key", "_digest", "value").alias("s")
-    on = F.col("s.key").eqNullSafe(F.col("r.key")) & (F.col("s._digest") == F.col("r._digest"))
-    matched = s.join(r, on).select(
-        F.col("s.key").alias("key"), F.col("s._digest").alias("_digest"), F.col("s.value").alias("value"),
-        "sends", "first_offset_time", "last_offset_time",
-    )
-    return matched.groupBy("key", "_digest").agg(
+    r = resent.select("*", "at.*").alias("r")
+    s = sent.select("key", "_digest", "partition", "offset", "value").alias("s")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("partition", "offset", "key", "_digest")]
+    # A record captured twice matches twice.
+    return s.join(r, same).groupBy("r.key", "r._digest").agg(
         F.any_value("value").alias("value"),
-        F.first("sends").alias("sends"),
-        F.first("first_offset_time").alias("first_offset_time"),
-        F.first("last_offset_time").alias("last_offset_time"),
+        *[F.any_value(c).alias(c) for c in ("sends", "first_offset_time", "last_offset_time")],
     ).drop("_digest")
 
 

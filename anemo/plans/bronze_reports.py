@@ -64,7 +64,7 @@ def dedup_turbine_readings(spark: SparkSession, folder: str, path: str | None =
     """
     cleaned = collapse_copies(_turbine(spark, folder), TURBINE_COLUMNS)
     target = path or f"{run_folder(spark, 'turbine-clean')}/table"
-    cleaned.write.mode("overwrite").partitionBy("date").parquet(target)
+    cleaned.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(target)
     schema = cleaned.schema
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
@@ -145,7 +145,7 @@ def bronze_compaction(spark: SparkSession, folder: str, dates=None, max_records:
     order.
     """
     target = destination or f"{run_folder(spark, 'compacted')}/turbine"
-    compact_table(table(spark, folder, "turbine_landed", spread_rows=False), target, dates, max_records)
+    compact_table(table(spark, folder, "turbine_landed"), target, dates, max_records)
     stored = spark.read.schema(TURBINE_SCHEMA).parquet(target).select(*TURBINE_COLUMNS)
     return select_dates(stored, dates)
 
@@ -157,7 +157,7 @@ def clustered_date_write(spark: SparkSession, folder: str, max_records: int = 1_
                          path: str | None = None) -> DataFrame:
     """Write the weather table grouped by date into few large files per date."""
     target = path or f"{run_folder(spark, 'clustered')}/weather"
-    write_by_date(table(spark, folder, "weather_landed", spread_rows=False), target, "date", max_records,
+    write_by_date(table(spark, folder, "weather_landed"), target, "date", max_records,
                   mode="overwrite")
     return spark.read.schema(WEATHER_SCHEMA).parquet(target).select(*WEATHER_COLUMNS)
 
@@ -180,7 +180,7 @@ def external_table_register(spark: SparkSession, folder: str, name: str | None =
                             deadline_seconds: float = 60.0) -> DataFrame:
     """Write the turbine table by date, register it, and read it by name."""
     location = f"{run_folder(spark, 'external')}/turbine"
-    _turbine(spark, folder).write.mode("overwrite").partitionBy("date").parquet(location)
+    _turbine(spark, folder).hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(location)
     table_name = name or f"turbine_raw_{run_suffix()}"
     register_table(spark, table_name, location, "parquet", deadline_seconds)
     return table_scan(spark, table_name).select(*TURBINE_COLUMNS)
@@ -198,30 +198,30 @@ ANOMALY_WEATHER_SIGNALS = ["temperature", "humidity", "windspeed"]
 
 def signal_anomaly_model(spark: SparkSession, folder: str, train_until=None,
                          threshold: float = 6.0) -> DataFrame:
-    """Learn each device's normal signal range from bronze readings and score them.
+    """Learn each device's normal signal range from bronze readings and score newer ones.
 
-    Trains on readings dated up to ``train_until`` (all of them when not
-    given) and scores every reading of both tables.  Returns one row per
-    reading and signal with the baseline used (the device's own, or the
-    fleet's for devices with few readings), the robust score and the
-    anomaly flag.
+    Trains on readings dated up to ``train_until`` (by default the date that
+    four fifths of the readings do not pass) and scores all others, those
+    without a date included.  Returns one row per scored reading and signal
+    with the range expected, the robust score and the anomaly flag.
     """
     from anemo.operators.anomaly import fit_signal_model, long_signals, score_signals
 
-    def long(turbine: DataFrame, weather: DataFrame) -> DataFrame:
-        return long_signals(turbine, TURBINE_V1.type_name, ANOMALY_TURBINE_SIGNALS).unionByName(
-            long_signals(weather, ATMOSPHERIC_V1.type_name, ANOMALY_WEATHER_SIGNALS)
-        )
-
-    turbine = _turbine(spark, folder)
-    weather = _weather(spark, folder)
-    readings = long(turbine, weather)
+    turbine, weather = _turbine(spark, folder), _weather(spark, folder)
     if train_until is None:
-        training = readings
+        dates = turbine.select("date").unionAll(weather.select("date"))
+        day = dates.agg(F.percentile_approx(F.unix_date("date"), 0.8)).first()[0]
+        known = F.date_from_unix_date(F.lit(day).cast("int"))
     else:
-        cutoff = F.col("date") <= F.lit(train_until).cast("date")
-        training = long(turbine.where(cutoff), weather.where(cutoff))
-    return score_signals(readings, fit_signal_model(training), threshold)
+        known = F.lit(train_until).cast("date")
+    learned = F.coalesce(F.col("date") <= known, F.lit(False))
+
+    def long(which) -> DataFrame:
+        return long_signals(turbine.where(which), TURBINE_V1.type_name, ANOMALY_TURBINE_SIGNALS).unionByName(
+            long_signals(weather.where(which), ATMOSPHERIC_V1.type_name, ANOMALY_WEATHER_SIGNALS)
+        )
+
+    return score_signals(long(~learned), fit_signal_model(long(learned)), threshold)
 
 
 def turbine_idle_periods(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,15 +244,16 @@ def bronze_freshness(spark: SparkSession, folder: str) -> DataFrame:
     each table's rows per device give the latest stored reading, and the gap
     between the two shows a stalled ingest or a device gone quiet.
     """
-    hub_latest = table(spark, folder, "hub_records", spread_rows=False).agg(F.max("timestamp")).first()[0]
-    latest = F.lit(hub_latest).cast("timestamp")
+    hub_latest = table(spark, folder, "hub_records").agg(F.max("timestamp").alias("hub_latest"))
+    latest = F.col("hub_latest")
     parts = []
     for name in ("turbine_landed", "weather_landed"):
         per_device = table(spark, folder, name).groupBy("deviceId").agg(
             F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("latest_reading")
         )
-        parts.append(per_device.select(
-            F.lit(name).alias("source"), "deviceId", "readings", "latest_reading", latest.alias("hub_latest"),
+        # The latest hub time is a single row.
+        parts.append(per_device.join(F.broadcast(hub_latest)).select(
+            F.lit(name).alias("source"), "deviceId", "readings", "latest_reading", "hub_latest",
             F.floor((F.unix_micros(latest) - F.unix_micros("latest_reading")) / F.lit(1_000_000)).cast("long")
             .alias("trailing_seconds"),
         ))

@@ -351,7 +351,7 @@ FROM parsed WHERE r_date IS NOT NULL AND r_date < CAST(timestamp AS DATE)"""
 
 def device_schema_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's first matching registered device type, or null."""
-    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
+    types = load_device_types(table(spark, folder, "device_types"))
     hub = _hub(spark, folder).select("partition", "offset", decode_payload("value").alias("payload"))
     return match_device_type(hub, types).select("partition", "offset", "device_type")
 
@@ -380,7 +380,7 @@ SELECT deviceId, json_key, count(*) AS messages FROM k GROUP BY 1, 2"""
 
 def unregistered_signal_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level payload keys that no registered device type declares."""
-    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
+    types = load_device_types(table(spark, folder, "device_types"))
     return profiles.unregistered_keys(_hub(spark, folder), declared_keys(types))
 
 
@@ -429,7 +429,7 @@ def corrupt_payload_report(spark: SparkSession, folder: str, quarantine: str | N
     # 'ok' is the rest of the table; the capture is classified only once.
     stored = spark.read.schema(classified.schema).parquet(target)
     bad = stored.groupBy("class").agg(F.count(F.lit(1)).alias("records"))
-    total = table(spark, folder, "hub_records", spread_rows=False).count()
+    total = table(spark, folder, "hub_records").count()
     bad_total = stored.count()
     ok = spark.createDataFrame([("ok", total - bad_total)], "class string, records bigint").where("records > 0")
     return bad.select(F.col("class").cast("string"), "records").unionByName(ok)

@@ -208,7 +208,7 @@ def key_value_signal_stream(spark: SparkSession, folder: str, root: str | None =
     Types come from the registry; unmatched records give no rows.  The rows
     are appended to a key-value table with its own checkpoint.
     """
-    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
+    types = load_device_types(table(spark, folder, "device_types"))
     layout = StoreLayout(root or run_folder(spark, "key-value"))
     hub = _hub_stream(spark, folder).withColumn("payload", decode_payload("value"))
     matched = match_device_type(hub, types, "payload")
@@ -308,9 +308,11 @@ def strict_routing_with_rejects(spark: SparkSession, folder: str, root: str | No
     """
     from anemo.streaming.routing import route_by_type
 
-    types = load_device_types(table(spark, folder, "device_types", spread_rows=False))
+    types = load_device_types(table(spark, folder, "device_types"))
     location = f"{root or run_folder(spark, 'strict-routing')}/routed"
     routed = route_by_type(table(spark, folder, "hub_records"), types)
+    # Rows of one table and date meet in few tasks, busy dates in several, so files follow the size of the data.
+    routed = routed.hint("rebalance", F.col("target_table"), F.col("date"))
     routed.write.mode("errorifexists").partitionBy("target_table", "date").parquet(location)
     stored = spark.read.parquet(location)
     return stored.select("partition", "offset", "type_name", F.col("target_table").cast("string"))
@@ -354,13 +356,19 @@ def device_silence_alerts(spark: SparkSession, folder: str, threshold: str = "30
     from anemo.streaming.heartbeat import silence_alerts
 
     readings = flatten_reading(_hub_stream(spark, folder))
-    alerts = silence_alerts(readings, threshold, delay)
-    return stream_snapshot(alerts, mode="append", order_by=["silent_at", "deviceId"])
+    # Readings merge into sessions before the shuffle, however many one device sends.
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return stream_snapshot(silence_alerts(readings, threshold, delay), mode="append", order_by=["silent_at", "deviceId"])
+    finally:
+        spark.conf.set(setting, before)
 
 
 DEVICE_SILENCE_ALERTS_SQL = f"""WITH {parsed_cte()},
-r AS (SELECT r_deviceId AS deviceId, r_timestamp AS ts FROM parsed WHERE r_deviceId IS NOT NULL AND r_timestamp IS NOT NULL),
+r AS (SELECT DISTINCT r_deviceId AS deviceId, r_timestamp AS ts FROM parsed WHERE r_deviceId IS NOT NULL AND r_timestamp IS NOT NULL),
 wm AS (SELECT max(ts) - INTERVAL 10 MINUTE AS w FROM r),
-seen AS (SELECT deviceId, max(ts) AS last_seen FROM r GROUP BY 1)
-SELECT deviceId, last_seen, last_seen + INTERVAL 30 MINUTE AS silent_at FROM seen, wm
-WHERE last_seen + INTERVAL 30 MINUTE < w"""
+n AS (SELECT *, lead(ts) OVER (PARTITION BY deviceId ORDER BY ts) AS following FROM r)
+SELECT deviceId, ts AS last_seen, ts + INTERVAL 30 MINUTE AS silent_at FROM n, wm
+WHERE (following IS NULL OR following > ts + INTERVAL 30 MINUTE) AND ts + INTERVAL 30 MINUTE <= w"""

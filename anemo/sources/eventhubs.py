@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
 def eventhubs_options(
@@ -37,13 +38,15 @@ def eventhubs_source(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 def normalise_eventhubs(df: DataFrame) -> DataFrame:
     """Event Hubs envelopes in the common form, payload in ``value``.
 
-    Nothing is parsed, dropped or deduplicated.
+    The connector's property maps become key-value lists.  Nothing is parsed,
+    dropped or deduplicated.
     """
+    pairs = lambda c: F.map_entries(c).alias(c) if isinstance(df.schema[c].dataType, MapType) else F.col(c)
     return df.select(
         F.col("body").alias("value"),
         F.col("enqueuedTime").alias("timestamp"),
         "partition",
         "sequenceNumber",
-        "properties",
-        "systemProperties",
+        pairs("properties"),
+        pairs("systemProperties"),
     )

@@ -1,100 +1,26 @@
 """Silence alerts: devices that stopped reporting, detected on the stream.
 
-Each device keeps one value of state, the latest reading time seen, with an
-event-time timeout at that time plus the threshold.  When the watermark
-passes the timeout without a newer reading, the device is reported silent
-once and its state is dropped; a later reading starts tracking again.  State
-is one row per device, however many readings it sends; each input partition
-first reduces its readings to one latest time per device, and only device
-ids and times cross into Python.
+A device's readings form a session for as long as each follows the one before
+within the threshold.  A session that the watermark closes is a silence: the
+device is reported once, whether or not it reports again later.  State is one
+row per open session, however many readings it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-ALERT_SCHEMA = "deviceId string, last_seen timestamp, silent_at timestamp"
-STATE_SCHEMA = "last_ms long"
-
-
-def _interval_ms(text: str) -> int:
-    units = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    amount, unit = text.split()
-    unit = unit.lower().rstrip("s")
-    if unit not in units:
-        raise ValueError(f"unsupported interval {text!r}")
-    return int(float(amount) * units[unit])
-
-
-def _latest_per_device(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The latest reading time per device within one input partition."""
-    latest: dict[str, pd.Timestamp] = {}
-    for batch in batches:
-        if len(batch):
-            for device, ts in batch.groupby("deviceId", sort=False)["ts"].max().items():
-                current = latest.get(device)
-                latest[device] = ts if current is None or ts > current else current
-    if latest:
-        yield pd.DataFrame({"deviceId": list(latest), "ts": list(latest.values())})
-
-
-def _alert(device: str, last_ms: int, threshold_ms: int) -> pd.DataFrame:
-    return pd.DataFrame({
-        "deviceId": [device],
-        "last_seen": [pd.Timestamp(last_ms, unit="ms")],
-        "silent_at": [pd.Timestamp(last_ms + threshold_ms, unit="ms")],
-    })
 
 
 def silence_alerts(stream: DataFrame, threshold: str = "30 minutes", delay: str = "10 minutes",
                    key: str = "deviceId", ts: str = "timestamp") -> DataFrame:
     """Append-mode stream of (deviceId, last_seen, silent_at) silence alerts.
 
-    ``delay`` is the watermark delay: how late a reading may arrive and still
-    refresh its device.  Times are UTC; run with the session zone at UTC.
+    A gap of exactly ``threshold`` is no silence.  ``delay`` is the watermark
+    delay: how late a reading may arrive and still count.
     """
-    threshold_ms = _interval_ms(threshold)
     events = stream.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
         F.col(key).alias("deviceId"), F.col(ts).alias("ts")
     )
-    # Only each device's latest time matters, so every input partition sends
-    # one row per device to the stateful step, however hot a device is.  The
-    # reduced rows keep every partition's maximum, so the watermark is the same.
-    latest = events.mapInPandas(_latest_per_device, "deviceId string, ts timestamp").withWatermark("ts", delay)
-
-    def track(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = group[0]
-        if state.hasTimedOut:
-            (last_ms,) = state.get
-            state.remove()
-            yield _alert(device, last_ms, threshold_ms)
-            return
-        newest = state.get[0] if state.exists else None
-        watermark = state.getCurrentWatermarkMs()
-        if newest is not None and newest + threshold_ms < watermark:
-            # The watermark passed this device's deadline in the same batch as
-            # its next readings arrived, so no timeout call came: it was silent.
-            yield _alert(device, newest, threshold_ms)
-            newest = None
-        for batch in batches:
-            if len(batch):
-                latest = int(batch["ts"].max().value // 1_000_000)
-                newest = latest if newest is None else max(newest, latest)
-        if newest is None:
-            return
-        deadline = newest + threshold_ms
-        if deadline <= watermark:
-            state.remove()
-            yield _alert(device, newest, threshold_ms)
-            return
-        state.update((newest,))
-        state.setTimeoutTimestamp(deadline)
-
-    return latest.groupBy("deviceId").applyInPandasWithState(
-        track, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    sessions = events.withWatermark("ts", delay).groupBy("deviceId", F.session_window("ts", threshold).alias("session"))
+    return sessions.agg(F.max("ts").alias("last_seen")).select("deviceId", "last_seen", F.col("session.end").alias("silent_at"))

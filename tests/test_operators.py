@@ -254,6 +254,23 @@ def test_anomaly_model_flags_held_out_spikes(spark, odd):
     assert false_rate < 0.02
 
 
+def test_anomaly_job_scores_only_newer_readings(spark, odd):
+    scored = bronze_reports.signal_anomaly_model(spark, odd, train_until="2026-03-20")
+    assert scored.where("to_date(timestamp) <= '2026-03-19'").count() < scored.count() / 10
+    assert scored.where("device_weight < 0 or device_weight >= 1 or score is null").count() == 0
+    assert 0 < bronze_reports.signal_anomaly_model(spark, odd).count() < read_table(spark, odd, "weather_landed").count() * 3
+
+
+def test_date_partitions_hold_few_files(spark, data_root):
+    import glob
+
+    root = run_folder(spark, "files-test")
+    folder = f"{data_root}/sf0.01"
+    rows = bronze_reports.dedup_turbine_readings(spark, folder, path=root)
+    dates = rows.select("date").distinct().count()
+    assert len(glob.glob(f"{root.removeprefix('file:')}/*/*.parquet")) <= dates + 4
+
+
 def test_strict_routing_tables_cover_every_record(spark, odd):
     from anemo.operators.devices import load_device_types
     from anemo.plans import ingest_jobs

@@ -137,6 +137,11 @@ def test_eventhubs_normalisation(spark, odd):
     norm = normalise_eventhubs(bodies)
     assert norm.columns == ["value", "timestamp", "partition", "sequenceNumber", "properties", "systemProperties"]
     assert norm.count() == bodies.count()
+    as_map = lambda c: F.map_from_entries(F.array_distinct(F.col(c))).alias(c)
+    unique = bodies.where("size(array_distinct(transform(systemProperties, p -> p.key))) = size(systemProperties)")
+    maps = unique.withColumns({c: as_map(c) for c in ("properties", "systemProperties")})
+    assert normalise_eventhubs(maps).schema["properties"].dataType.simpleString() == "array<struct<key:string,value:string>>"
+    assert sorted(map(str, normalise_eventhubs(maps).collect())) == sorted(map(str, normalise_eventhubs(unique).collect()))
 
 
 def test_watermark_drops_late_rows_and_emits_closed_windows(spark):
@@ -172,7 +177,8 @@ def stream_snapshot_rows(df, root):
     return stream_snapshot(df, mode="append", folder=f"{root}/snap", order_by=["window_start"]).collect()
 
 
-def test_silence_alerts_fire_once_per_silence(spark):
+@pytest.mark.parametrize("batched", [False, True])
+def test_silence_alerts_fire_once_per_silence(spark, batched):
     import datetime as dt
 
     from anemo.streaming.heartbeat import silence_alerts
@@ -180,13 +186,14 @@ def test_silence_alerts_fire_once_per_silence(spark):
 
     root = run_folder(spark, "silence-test")
     h = lambda hh, mm=0: dt.datetime(2026, 3, 1, hh, mm)
-    batches = [[("a", h(10)), ("b", h(10))], [("b", h(11))], [("a", h(11, 5))], [("b", h(12))]]
-    rows = [(dev, ts, i) for i, batch in enumerate(batches) for dev, ts in batch]
-    spark.createDataFrame(rows, "deviceId string, timestamp timestamp, chunk int").coalesce(1).write.partitionBy(
-        "chunk"
-    ).parquet(f"{root}/in")
+    # Device c pauses for exactly the threshold, which is no silence.
+    batches = [[("a", h(10)), ("b", h(10)), ("c", h(10))], [("c", h(10, 30))], [("b", h(11))], [("a", h(11, 5))], [("b", h(12))]]
+    for i, batch in enumerate(batches if batched else [sum(batches, [])]):
+        spark.createDataFrame(batch, "deviceId string, timestamp timestamp").coalesce(1).write.parquet(f"{root}/in/{i}")
     stream = spark.readStream.schema("deviceId string, timestamp timestamp").option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(f"{root}/in")
     alerts = stream_snapshot(silence_alerts(stream, "30 minutes", "10 minutes"), mode="append",
-                             folder=f"{root}/snap", order_by=["silent_at"])
-    assert [tuple(r) for r in alerts.collect()] == [("a", h(10), h(10, 30)), ("a", h(11, 5), h(11, 35))]
+                             folder=f"{root}/snap", order_by=["silent_at", "deviceId"])
+    assert [tuple(r) for r in alerts.collect()] == [
+        ("a", h(10), h(10, 30)), ("b", h(10), h(10, 30)), ("c", h(10, 30), h(11)), ("b", h(11), h(11, 30)), ("a", h(11, 5), h(11, 35)),
+    ]

@@ -4,7 +4,8 @@ The next word's class is predicted from hashed n-gram and skip features of the
 words before it; within its class a word has its share of the corpus count.
 Frequent words have learned classes.  All other words form one class, which
 needs no list of them on any machine: their counts are joined.  The weights
-are trained by gradient updates that several tasks make at a time.
+are trained on all documents: each task makes gradient updates on its part, and
+the tasks' weights are merged.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ CLASSES = 32
 FEATURE_ROWS = 1 << 14
 #: Which words before the next one make a feature: an n-gram, or single words with gaps.
 FEATURES = ((1,), (1, 2), (2,), (3,), (4,))
-SAMPLE_DOCUMENTS = 2000
-TASKS, ROUNDS, BATCH, RATE = 6, 3, 1024, 0.3
+#: Words are grouped by how often they stand near each of so many most frequent words.
+COMMON = 64
+ROUNDS, BATCH, RATE = 3, 1024, 0.3
+#: So many tasks' weights are merged at a time.
+FAN_IN = 16
 SLICE_BYTES = 8 << 20
 
 
@@ -139,24 +143,31 @@ class Model(NamedTuple):
         return out
 
 
-def cluster_words(sample: list[np.ndarray], frequent: int, classes: int = CLASSES) -> np.ndarray:
-    """Group frequent words by the company they keep: k-means on neighbour counts."""
-    ids = np.concatenate([np.append(s, np.int32(frequent)) for s in sample] or [np.zeros(0, np.int32)])
-    seen = np.bincount(ids, minlength=frequent + 1)[:frequent]
-    common = np.argsort(-seen, kind="stable")[:64]
-    column = np.full(frequent + 1, -1)
-    column[common] = np.arange(len(common))
-    table = np.zeros((frequent, len(common)), np.float32)
+def near_common(ids: np.ndarray, bounds: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """How often each frequent word stands up to four words from each common one, as a flat table.
+
+    ``column`` has the number of each word among the common ones, or -1.
+    """
+    place = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
+    frequent = len(column) - 1
+    table = np.zeros(frequent * COMMON, np.int64)
     for gap in (1, 2, 3, 4):
-        for word, near in ((ids[gap:], ids[:-gap]), (ids[:-gap], ids[gap:])):
-            used = (word < frequent) & (column[near] >= 0)
-            np.add.at(table, (word[used], column[near[used]]), 1)
+        inside = place[gap:] >= gap
+        later, earlier = ids[gap:][inside], ids[:-gap][inside]
+        for word, near in ((later, column[earlier]), (earlier, column[later])):
+            used = (word < frequent) & (near >= 0)
+            table += np.bincount(word[used] * np.int64(COMMON) + near[used], minlength=len(table))
+    return table
+
+
+def cluster_words(table: np.ndarray, seen: np.ndarray, common: np.ndarray, classes: int = CLASSES) -> np.ndarray:
+    """Group frequent words by the company they keep: k-means on neighbour counts."""
     table = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
     # Start from frequent words that differ most from those chosen before.
     centres = table[common[:1]]
     while 0 < len(centres) < min(classes, len(common)):
         centres = np.concatenate([centres, table[common[[np.argmin((table[common] @ centres.T).max(axis=1))]]]])
-    group = np.zeros(frequent, np.int64)
+    group = np.zeros(len(table), np.int64)
     for _ in range(12 if len(centres) else 0):
         group = (table @ centres.T).argmax(axis=1)
         sums = np.zeros_like(centres)
@@ -165,38 +176,87 @@ def cluster_words(sample: list[np.ndarray], frequent: int, classes: int = CLASSE
     return group
 
 
-def _update(model: Model, sample: list[np.ndarray], seed: int) -> np.ndarray:
-    """Weights after one pass of gradient steps over some documents."""
-    weights = model.weights.copy()
-    model = model._replace(weights=weights)
-    squares = np.full(len(weights), 1e-2, np.float32)
-    rng = np.random.default_rng(seed)
-    ids = np.concatenate(sample)
-    rows = feature_rows(ids, np.concatenate([[0], np.cumsum([len(s) for s in sample])]))
-    order = rng.permutation(len(ids))
-    for at in range(0, len(ids), BATCH):
-        batch = order[at: at + BATCH]
-        error = np.exp(model.class_logs(rows[:, batch])).astype(np.float32)
-        error[np.arange(len(batch)), model.classes[ids[batch]]] -= 1
-        used, where = np.unique(rows[:, batch], return_inverse=True)
-        gradient = np.zeros((len(used), error.shape[1]), np.float32)
-        for feature in where.reshape(len(rows), -1):
-            np.add.at(gradient, feature, error)
-        squares[used] += (gradient**2).mean(axis=1)
-        weights[used] -= RATE * gradient / np.sqrt(squares[used])[:, None] / len(FEATURES)
-    return weights
-
-
-def train_model(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
-    """Fit classes and weights on about ``sample_documents`` documents.
-
-    The vocabulary and its counts cover all documents; only the class
-    weights come from the sample, which follows hashed ids.  In each round
-    every task makes gradient updates on its part, and their mean is kept.
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers of stored documents and the documents' bounds, a bounded number at a time."""
+    for batch in batches:
+        for _, part in _slices(batch.column(0)):
+            lengths = pc.binary_length(part).to_numpy() // 4
+            yield np.frombuffer(b"".join(part.to_pylist()), np.int32), np.concatenate([[0], np.cumsum(lengths)])
+
+
+def _learn_classes(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The class of each frequent word, from its neighbours in all documents."""
+    frequent = len(vocabulary.hashes)
+    common = np.argsort(-vocabulary.counts, kind="stable")[:COMMON]
+    column = np.full(frequent + 1, -1)
+    column[common] = np.arange(len(common))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(frequent * COMMON, np.int64)
+        for ids, bounds in _documents(batches):
+            table += near_common(ids, bounds, column)
+        cells = np.flatnonzero(table)
+        for at in range(0, len(cells), 1 << 16):
+            part = cells[at: at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(table[part])], ["cell", "n"])
+
+    found = encoded.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    table = np.zeros(frequent * COMMON, np.float32)
+    table[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return cluster_words(table.reshape(frequent, COMMON), vocabulary.counts, common)
+
+
+class Learner:
+    """Gradient steps of one task; ``seen`` counts the tokens that spoke through each row."""
+
+    def __init__(self, model: Model, seed: int):
+        self.model = model._replace(weights=model.weights.copy())
+        self.squares = np.full(len(model.weights), 1e-2, np.float32)
+        self.seen = np.zeros(len(model.weights))
+        self.rng = np.random.default_rng(seed)
+
+    def update(self, ids: np.ndarray, bounds: np.ndarray) -> None:
+        """One pass over some documents, their tokens in random order."""
+        weights, rows, classes = self.model.weights, feature_rows(ids, bounds), self.model.classes[ids]
+        self.seen += np.bincount(rows.ravel(), minlength=len(weights))
+        order = self.rng.permutation(len(ids))
+        for at in range(0, len(ids), BATCH):
+            batch = order[at: at + BATCH]
+            error = np.exp(self.model.class_logs(rows[:, batch]))
+            error[np.arange(len(batch)), classes[batch]] -= 1
+            # The errors of all tokens that share a row stand together, so they are summed in one go.
+            spoke = rows[:, batch].ravel().astype(np.uint16)
+            by_row = np.argsort(spoke, kind="stable")
+            spoke = spoke[by_row]
+            starts = np.flatnonzero(np.concatenate([[True], spoke[1:] != spoke[:-1]]))
+            gradient = np.add.reduceat(error[by_row % len(batch)], starts, axis=0)
+            used = spoke[starts]
+            self.squares[used] += (gradient**2).mean(axis=1)
+            weights[used] -= RATE * gradient / np.sqrt(self.squares[used])[:, None] / len(FEATURES)
+
+
+def _merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+    """Mean of several tasks' weights; each counts by the tokens it saw of a row."""
+    total, mean = np.zeros(FEATURE_ROWS), np.zeros((FEATURE_ROWS, CLASSES + 1))
+    for weights, seen in zip(parts["weights"], parts["seen"]):
+        seen = np.frombuffer(seen.as_buffer())
+        total += seen
+        share = np.where(seen > 0, seen / np.maximum(total, 1), 0)[:, None]
+        mean += share * (np.frombuffer(weights.as_buffer(), np.float32).reshape(mean.shape) - mean)
+    return pa.table({"part": [key[0].as_py()], "weights": [mean.astype(np.float32).tobytes()], "seen": [total.tobytes()]})
+
+
+def train_model(docs: DataFrame, vocabulary: Vocabulary) -> Model:
+    """Fit classes and weights on all documents.
+
+    The documents are stored as word numbers, in an order of hashes that gives
+    every task a mixture of them.  In each round every task makes gradient
+    updates on its part; the weights are merged a few tasks at a time, and
+    only the merged ones reach the driver.
     """
-    checkpoint_root(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
-    frequent, words = len(vocabulary.hashes), context.broadcast(vocabulary)
+    spark = docs.sparkSession
+    context, folder = spark.sparkContext, run_folder(spark, "word-numbers")
+    words = context.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,14 +266,11 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int =
                 parts = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(parts, pa.binary())], ["turn", "ids"])
 
-    total = docs.count()
-    turn = F.xxhash64("doc_id", "text")
-    share = F.pmod(turn, F.lit(1 << 30)) / float(1 << 30)
-    chosen = docs.where(share < sample_documents / max(total, 1)).select(turn.alias("turn"), "text")
-    encoded = chosen.mapInArrow(encode, "turn long, ids binary").checkpoint()
-    sample = [np.frombuffer(r.ids, np.int32) for r in encoded.orderBy("turn").collect()]
+    turned = docs.select(F.xxhash64("doc_id", "text").alias("turn"), "text").mapInArrow(encode, "turn long, ids binary")
+    turned.repartition("turn").sortWithinPartitions("turn").select("ids").write.parquet(folder)
+    encoded = spark.read.parquet(folder)
 
-    classes = np.append(cluster_words(sample, frequent), CLASSES)
+    classes = np.append(_learn_classes(encoded, vocabulary), CLASSES)
     known = np.bincount(classes[:-1], vocabulary.counts, CLASSES + 1)
     known[-1] = vocabulary.tokens - known.sum()
     shares = np.append(np.log10(np.maximum(vocabulary.counts, 1) / np.maximum(known[classes[:-1]], 1)), 0.0)
@@ -221,19 +278,26 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, sample_documents: int =
     # A class without words must not take any probability.
     bias[:-1][known[:-1] == 0] = -60
     model = Model(classes, shares, bias, np.zeros((FEATURE_ROWS, CLASSES + 1), np.float32))
-    if not sample:
-        return model
-    spread = encoded.withColumn("task", F.pmod("turn", F.lit(TASKS)))
+    tasks = encoded.rdd.getNumPartitions()
     for number in range(ROUNDS):
         shared = context.broadcast(model)
 
-        def step(rows: pa.Table) -> pa.Table:
-            part = [np.frombuffer(v.as_py(), np.int32) for v in rows.sort_by("turn")["ids"]]
-            return pa.table({"weights": [_update(shared.value, part, TASKS * number + rows["task"][0].as_py()).tobytes()]})
-
-        updated = spread.groupBy("task").applyInArrow(step, "weights binary").collect()
-        mean = np.mean([np.frombuffer(r.weights, np.float32) for r in updated], axis=0)
-        model = model._replace(weights=mean.reshape(model.weights.shape))
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = TaskContext.get().partitionId()
+            learner = Learner(shared.value, ROUNDS * part + number)
+            for ids, bounds in _documents(batches):
+                learner.update(ids, bounds)
+            if learner.seen.any():
+                values = [[part], [learner.model.weights.tobytes()], [learner.seen.tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["part", "weights", "seen"])
+
+        schema, left = "part long, weights binary, seen binary", tasks
+        merged = encoded.mapInArrow(learn, schema)
+        while left > 1:
+            merged = merged.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part").applyInArrow(_merge, schema)
+            left = -(-left // FAN_IN)
+        for row in merged.select("weights").collect():
+            model = model._replace(weights=np.frombuffer(row.weights, np.float32).reshape(model.weights.shape))
         shared.unpersist()
     return model
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from anemo.llm.language_model import _hash, evaluate_language_model, tokens_of
+from anemo.llm.language_model import _hash, count_words, evaluate_language_model, feature_rows, learn_vocabulary, tokens_of, train_model
 
 
 def held_out(doc):
@@ -54,3 +54,10 @@ def test_tokens():
     assert bounds.tolist() == [0, 1, 2, 4] and (hashes[[0, 1, 3]] == end).all()
 
 
+def test_every_document_reaches_the_weights(spark):
+    texts = [f"a{i} b{i}" for i in range(5000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(40)
+    vocabulary = learn_vocabulary(count_words(docs))
+    model = train_model(docs, vocabulary)
+    hashes, bounds = tokens_of(pa.array(texts))
+    assert model.weights[feature_rows(vocabulary.find(hashes), bounds)].any(axis=2).all()

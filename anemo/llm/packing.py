@@ -1,6 +1,7 @@
 """Pack documents into training sequences, lexical neighbours together.
 
-The tokenized documents lie in shards.  Each shard has a BM25 inverted index
+The tokenized documents are sorted by their most telling terms and cut into
+shards, so related ones share a shard wherever they were stored.  Each shard has a BM25 inverted index
 over its documents; a seed document queries it, and unused neighbours fill the
 seed's window in order of score.  The document that overruns the window is cut
 and its rest seeds the next one, so only a shard's last window can stay short.
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anemo.llm.tokens import WordTokenizer, vocabulary_path
@@ -23,9 +24,13 @@ from anemo.session import run_folder
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 1 << 20
+#: So many shards' tokens are sorted and packed by one task.
+TASK_SHARDS = 4
 SLICE_ROWS = 4000
 SLICE_BYTES = 16 << 20
 K1, B = 1.2, 0.75
+#: Where a row stands in the order of its table: file, start of the part of it that a task reads, row.
+PLACE = {"_file": "string", "_block": "long", "_nth": "long"}
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -63,10 +68,10 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
                 ids, bounds = _tokenizer(vocabulary).encode(rows.column(1))
                 data = pa.py_buffer(ids.astype("<u4"))
                 texts = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(4 * bounds.astype(np.int64)), data])
-                yield pa.RecordBatch.from_arrays([rows.column(0), texts.cast(pa.binary())], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), texts.cast(pa.binary()), *rows.columns[2:]], ["doc_id", "ids", *rows.schema.names[2:]])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, ids binary")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[c for c in docs.columns if c in PLACE])
+    return rows.mapInArrow(run, ", ".join(["doc_id long, ids binary", *[f"{c} {k}" for c, k in PLACE.items() if c in docs.columns]]))
 
 
 def _terms(ids: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -99,6 +104,29 @@ def document_frequencies(tokenized: DataFrame, vocabulary_size: int) -> tuple[np
     return counts[:-2], int(counts[-2]), counts[-1] / max(counts[-2], 1)
 
 
+def _term_weights(ids: np.ndarray, terms: np.ndarray, idf: np.ndarray, mean_length: float, at: np.ndarray) -> np.ndarray:
+    """BM25 weights of a document's distinct terms; ``at`` is room for a number for each id."""
+    at[terms] = np.arange(len(terms))
+    often = np.bincount(at[ids], minlength=len(terms))
+    return idf[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(ids) / max(mean_length, 1)))
+
+
+def with_place(docs: DataFrame) -> DataFrame:
+    """Add where each row stands.  Files are in the order of their names, in which Spark writes them."""
+    places = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return docs.select("doc_id", "text", *[place.alias(c) for place, c in zip(places, PLACE)])
+
+
+def with_span(placed: DataFrame, spans: int) -> DataFrame:
+    """Replace the place of each row by the number of its span: ``spans`` runs of equally many rows."""
+    parts = [F.col("_file"), F.col("_block"), F.shiftright("_nth", 33).alias("_task")]
+    runs = placed.groupBy(*parts).agg(F.min("_nth").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("_file", "_block", "_task")) - F.col("n")
+    runs = runs.select("_file", "_block", "_task", (before - F.col("first")).alias("shift"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    joined = placed.withColumn("_task", parts[2]).join(F.broadcast(runs), ["_file", "_block", "_task"])
+    return joined.select("doc_id", "ids", F.floor((F.col("_nth") + F.col("shift")) * spans / F.col("total")).alias("span"))
+
+
 class LexicalIndex:
     """A BM25 inverted index over the documents of one shard."""
 
@@ -108,10 +136,7 @@ class LexicalIndex:
         at = np.zeros(len(idf), np.int64)
         weights = []
         for ids, terms in zip(docs, self.terms):
-            at[terms] = np.arange(len(terms))
-            often = np.bincount(at[ids], minlength=len(terms))
-            norm = K1 * (1 - B + B * len(ids) / max(mean_length, 1))
-            weights.append(idf[terms] * often * (K1 + 1) / (often + norm))
+            weights.append(_term_weights(ids, terms, idf, mean_length, at))
         sizes = [len(t) for t in self.terms]
         term = np.concatenate([*self.terms, np.empty(0, np.int64)])
         order = np.argsort(term, kind="stable")
@@ -170,7 +195,7 @@ def _powers_of_two(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[
         left -= size
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS, spans: int = 1) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  A document is
@@ -180,20 +205,37 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     ``token_ids`` (little-endian, 32 bits each).  Every token lies in exactly
     one piece and every sequence is full or a power of two long, so none needs
     padding.  Repeated rows are packed as often as they come; no rows give
-    no rows.
+    no rows.  With several ``spans``, the rows are in training order and are cut
+    into so many runs: the ids of sequences follow the runs, and only documents
+    of one run are packed together.
     """
     spark = docs.sparkSession
     vocabulary = vocabulary or vocabulary_path()
     folder = run_folder(spark, "tokens")
-    tokenize(docs, vocabulary).write.parquet(folder)
+    tokenize(with_place(docs) if spans > 1 else docs, vocabulary).write.parquet(folder)
     tokenized = spark.read.parquet(folder)
     size = WordTokenizer(vocabulary).vocabulary_size
     found, total, mean_length = document_frequencies(tokenized, size)
     idf = spark.sparkContext.broadcast(np.log1p((total - found + 0.5) / (found + 0.5)))
 
+    # A leading term is in enough documents to fill half a shard, so that a shard has few of them.
+    common = np.where(found >= shard_tokens / max(mean_length + 1, 1) / 2, found, 0) > 0
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, at = np.zeros(size, bool), np.zeros(size, np.int64)
+        for batch in batches:
+            leading = np.full((3, len(batch)), -1)
+            for i, data in enumerate(batch.column(1)):
+                ids = np.frombuffer(data.as_buffer(), "<u4")
+                terms = _terms(ids, seen)
+                weights = np.where(common[terms], _term_weights(ids, terms, idf.value, mean_length, at), 0)
+                best = terms[np.argsort(-weights, kind="stable")[: min(3, np.count_nonzero(weights))]]
+                leading[: len(best), i] = best
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, leading)], ["doc_id", "ids", "span", "first", "second", "third"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_id = TaskContext.get().partitionId() << 32
-        ids, docs, tokens = [], [], 0
+        ids, docs, tokens, current = [], [], 0, None
 
         def shard() -> Iterator[pa.RecordBatch]:
             nonlocal sequence_id
@@ -213,7 +255,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
             docs.clear()
 
         for batch in batches:
-            for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, data, span in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                if docs and span != current:
+                    yield from shard()
+                    tokens = 0
+                current = span
                 ids.append(doc_id)
                 docs.append(np.append(np.frombuffer(data.as_buffer(), "<u4"), np.uint32(END_ID)))
                 tokens += len(docs[-1])
@@ -223,4 +269,9 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
         if docs:
             yield from shard()
 
-    return tokenized.mapInArrow(pack, PIECES)
+    placed = with_span(tokenized, spans) if spans > 1 else tokenized.withColumn("span", F.lit(0).cast("long"))
+    led = placed.mapInArrow(lead, "doc_id long, ids binary, span long, first long, second long, third long")
+    # The last key lets a group of equal documents be split.
+    order = ["span", "first", "second", "third", F.xxhash64("doc_id")]
+    tasks = 1 + int(total * (mean_length + 1) / (TASK_SHARDS * shard_tokens))
+    return led.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "ids", "span").mapInArrow(pack, PIECES)

@@ -90,3 +90,25 @@ def test_scores_match_bm25():
 
 def test_vocabulary_folder_is_a_parameter(tmp_path):
     assert os.path.dirname(vocabulary_path(str(tmp_path))) == str(tmp_path)
+
+
+def test_related_documents_meet_wherever_they_are_stored(spark):
+    topics = ["apple", "river", "music", "stone"]
+    docs = spark.createDataFrame([(i, f"{topics[i % 4]} " * 99) for i in range(400)], "doc_id long, text string").repartition(5)
+    sequences = defaultdict(set)
+    for p in pack_documents(docs, window=1024, shard_tokens=10000).collect():
+        sequences[p.sequence_id].add(p.doc_id % 4)
+    assert sum(len(found) == 1 for found in sequences.values()) >= 0.8 * len(sequences)
+
+
+def test_spans_keep_training_order_and_passes_apart(spark, tmp_path):
+    rows = [(i % 200, f"text number {i % 200} " * 20) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").limit(0).write.parquet(str(tmp_path / "none"))
+    spark.sparkContext.parallelize(rows, 7).toDF("doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    sequences = defaultdict(list)
+    for p in pack_documents(spark.read.parquet(str(tmp_path / "docs")), spans=4).collect():
+        sequences[p.sequence_id] += [p.doc_id] if p.start == 0 else []
+    assert all(len(set(docs)) == len(docs) for docs in sequences.values())
+    order = [doc // 100 for _, docs in sorted(sequences.items()) for doc in docs]
+    assert order == [0] * 100 + [1] * 100 + [0] * 100 + [1] * 100
+    assert pack_documents(spark.read.parquet(str(tmp_path / "none")), spans=4).count() == 0

@@ -112,18 +112,18 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
-    """The documents of a mix, one row for each pass that takes words of it.
+    """The documents of a mix in training order, one row for each time a document is due.
 
     Keeps the columns of ``docs``.  A document at the cut of its source's
     target is taken whole.  Rows that repeat an id and size share its passes.
     """
     mix = mix_sources(docs, **settings).where("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size"), F.size("due").alias("passes")
+        F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size"), F.col("due").alias("mixed_due")
     )
     nth = lambda keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
     mix = mix.withColumn("mixed_nth", nth(["mixed_id", "mixed_size"]))
     sized = docs.withColumn("_size", word_count(F.col("text").cast("string")))
     sized = sized.withColumn("_nth", nth(["doc_id", "_size"]))
     on = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("_size") == F.col("mixed_size")) & (F.col("_nth") == F.col("mixed_nth"))
-    repeated = sized.join(mix, on).withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    repeated = sized.join(mix, on).withColumn("_due", F.explode("mixed_due"))
+    return repeated.orderBy("_due", "mixed_id").select(*[docs[c] for c in docs.columns])

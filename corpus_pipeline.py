@@ -12,6 +12,9 @@ from anemo.llm import language_id, mixing, packing, quality, simhash_groups
 from anemo.session import run_folder
 from anemo.sources.files import read_table
 
+#: Runs of the training order that are packed separately.  The passes of a document are further apart than one run.
+SPANS = 8
+
 
 def identify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one recognisable language."""
@@ -29,13 +32,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them, in training order."""
     return mixing.take_mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents, packed into training sequences."""
-    return packing.pack_documents(docs)
+    """Pieces of documents, packed into training sequences that follow the order of the mix."""
+    return packing.pack_documents(docs, spans=SPANS)
 
 
 STAGES = [

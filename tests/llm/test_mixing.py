@@ -80,6 +80,12 @@ def test_taken_documents_repeat(spark):
     assert Counter(r.doc_id for r in taken.collect()) == +passes
 
 
+def test_taken_documents_are_in_training_order(spark):
+    docs = spark.createDataFrame([(i, "w " * 10, "abc"[i % 3]) for i in range(600)], "doc_id long, text string, source string")
+    due = sorted((t, r.doc_id) for r in mix_sources(docs).collect() for t in r.due)
+    assert [r.doc_id for r in take_mix(docs).collect()] == [doc for _, doc in due]
+
+
 def test_all_sources_can_fill_up(spark):
     sizes = spark.createDataFrame([("a", 0), (None, 0)], "source string, size long")
     assert [r.target for r in source_targets(sizes).collect()] == [0.0, 0.0]

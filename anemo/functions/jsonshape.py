@@ -16,12 +16,16 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def as_one_element(text: Column) -> Column:
-    """The text inside brackets: a JSON array of one element if the text is one JSON value.
+    """The text inside brackets, a JSON array of one element; null unless the text is one JSON value.
 
-    JSON readers stop at the end of the first value; inside an array, text
-    that follows it is an error or a second element.
+    JSON readers stop at the end of the first value and ignore what follows.
+    Inside an array, following text is an error or a second element, unless a
+    stray ``]`` ends the array first.  Inside an object it is an error or a
+    second key, unless a stray ``}`` ends the object first.  Text that passes
+    as the only value of both is a single JSON value.
     """
-    return F.concat(F.lit("["), text, F.lit("]"))
+    keys = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(keys == F.array(F.lit("value")), F.concat(F.lit("["), text, F.lit("]")))
 
 
 def _only(text: Column, element: str) -> Column:
@@ -47,6 +51,11 @@ def as_variant(text: Column | str) -> Column:
     return F.when(F.variant_get(inside, "$[1]", "variant").isNull(), F.variant_get(inside, "$[0]", "variant"))
 
 
+def object_fields(v: Column) -> Column:
+    """The top-level fields of a variant object, each value a variant; null for anything else."""
+    return F.when(variant_kind(v) == "OBJECT", F.try_variant_get(v, "$", "map<string,variant>"))
+
+
 def variant_kind(v: Column) -> Column:
     """'OBJECT', 'ARRAY' or the scalar type name of a variant value."""
     schema = F.schema_of_variant(v)

@@ -6,7 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampType
 
+from anemo.functions.payload import decode_payload, parse_reading
+from anemo.operators.computed import with_computed
 from anemo.schemas import READING_FIELDS
 
 # Dash-like characters devices put in ids instead of the ASCII hyphen:
@@ -14,6 +17,8 @@ from anemo.schemas import READING_FIELDS
 # minus sign, small hyphen-minus, fullwidth hyphen-minus.
 DASHES = "‐‑‒–—―−﹣－"
 
+FIRMWARE_SCHEMA = StructType().add("timestamp", TimestampType()).add("deviceId", StringType()).add("fw", StringType())
+
 NUMERIC_SIGNALS = ("temperature", "humidity", "windspeed", "rpm", "angle")
 
 
@@ -76,10 +81,7 @@ def firmware_history(hub: DataFrame) -> DataFrame:
     The version is the payload's top-level ``fw`` text; devices group under
     their canonical key, so spelling variants of one id are one device.
     """
-    from anemo.functions.payload import JSON_OPTIONS, decode_payload
-
-    schema = "timestamp timestamp, deviceId string, fw string"
-    parsed = hub.select(F.explode(F.array(F.from_json(decode_payload("value"), schema, JSON_OPTIONS))).alias("r"))
+    parsed = with_computed(hub.select("value"), "r", parse_reading(decode_payload("value"), FIRMWARE_SCHEMA))
     versions = parsed.where(F.col("r.fw").isNotNull() & F.col("r.deviceId").isNotNull()).select(
         canonical_device_key(F.col("r.deviceId")).alias("canonical_key"), F.col("r.deviceId").alias("deviceId"),
         F.col("r.fw").alias("fw"), F.col("r.timestamp").alias("timestamp"),

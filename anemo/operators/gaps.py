@@ -98,3 +98,26 @@ def idle_periods(df: DataFrame, key: str = "deviceId", ts: str = "timestamp", si
     runs = true_runs(points, key, ts, "flag", bucket_seconds)
     return runs.select(key, F.col("run_start").alias("idle_start"), F.col("run_end").alias("idle_end"),
                        F.col("points").alias("readings"))
+
+
+def missing_offsets(hub: DataFrame, bucket_offsets: int = 1_000_000) -> DataFrame:
+    """Per topic and partition: offsets that no record has between the first and the last.
+
+    Copies of a record count once.  A busy partition's offsets are split into
+    buckets; the gaps inside a bucket and those between buckets are found
+    separately, as for outages, so no partition is gathered into one task.
+    """
+    keys = ["topic", "partition"]
+    points = hub.select(*keys, "offset", F.floor(F.col("offset") / F.lit(bucket_offsets)).alias("_b")).distinct()
+    gap = F.col("offset") - F.lag("offset").over(Window.partitionBy(*keys, "_b").orderBy("offset")) - 1
+    buckets = points.withColumn("_gap", gap).groupBy(*keys, "_b").agg(
+        F.min("offset").alias("_first"), F.max("offset").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("_inner"),
+    )
+    between = F.col("_first") - F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")) - 1
+    found = buckets.withColumn("_between", F.coalesce(between, F.lit(0))).groupBy(*keys).agg(
+        F.min("_first").alias("first_offset"), F.max("_last").alias("last_offset"), F.sum("_n").alias("captured"),
+        F.max(F.greatest("_inner", "_between")).alias("longest_gap"),
+    )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("captured")
+    return found.select(*keys, "first_offset", "last_offset", "captured", missing.alias("missing"), "longest_gap")

@@ -24,7 +24,7 @@ from anemo.functions.headers import (
 )
 from anemo.functions.payload import decode_payload
 from anemo.operators import latency as lat
-from anemo.operators import metrics, profiles, quality
+from anemo.operators import gaps, metrics, profiles, quality
 from anemo.operators.alerts import threshold_alert
 from anemo.operators.batches import explode_batch
 from anemo.operators.envelopes import envelope_view
@@ -378,6 +378,42 @@ DEVICE_SCHEMA_DISCOVERY_SQL = f"""WITH {_KEYS_CTE}
 SELECT deviceId, json_key, count(*) AS messages FROM k GROUP BY 1, 2"""
 
 
+def reading_schema_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """The type each device type's schema must declare per field, with the values that would not fit."""
+    return profiles.reading_schemas(_hub(spark, folder), load_device_types(table(spark, folder, "device_types")))
+
+
+READING_SCHEMA_CAPTURE_SQL = f"""WITH {_MATCH_CTE},
+fields AS (SELECT m.type_name AS device_type, j, unnest(list_distinct(json_keys(j))) AS json_key
+           FROM (SELECT *, try_cast(txt AS JSON) AS j FROM obj WHERE keys IS NOT NULL) LEFT JOIN m USING (rid)),
+vals AS (SELECT device_type, json_key, json_extract(j, '$."' || json_key || '"') AS v FROM fields),
+typed AS (SELECT device_type, json_key, CASE
+    WHEN json_type(v) = 'NULL' THEN NULL
+    WHEN json_type(v) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN 'double'
+    WHEN json_type(v) = 'BOOLEAN' THEN 'boolean'
+    WHEN json_type(v) = 'VARCHAR' AND regexp_full_match(v->>'$',
+      '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}}|T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?Z)')
+      AND try_cast(v->>'$' AS TIMESTAMP) IS NOT NULL THEN 'timestamp'
+    ELSE 'string' END AS type FROM vals),
+votes AS (SELECT device_type, json_key, type, count(*) AS n FROM typed GROUP BY 1, 2, 3)
+SELECT device_type, json_key,
+       arg_min(type, row(-n, list_position(['string', 'double', 'timestamp', 'boolean'], type))) FILTER (type IS NOT NULL) AS field_type,
+       sum(n) AS messages, coalesce(sum(n) FILTER (type IS NULL), 0) AS nulls,
+       coalesce(sum(n) FILTER (type IS NOT NULL) - max(n) FILTER (type IS NOT NULL), 0) AS misfits
+FROM votes GROUP BY 1, 2"""
+
+
+def hub_capture_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hub partition, the offsets that the capture lost between its first and its last record."""
+    return gaps.missing_offsets(_hub(spark, folder))
+
+
+HUB_CAPTURE_COMPLETENESS_SQL = """WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM hub_records),
+g AS (SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") - 1 AS gap FROM o)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS captured,
+       max("offset") - min("offset") + 1 - count(*) AS missing, coalesce(max(gap), 0) AS longest_gap FROM g GROUP BY 1, 2"""
+
+
 def unregistered_signal_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level payload keys that no registered device type declares."""
     types = load_device_types(table(spark, folder, "device_types"))

@@ -3,13 +3,15 @@
 The hub capture in the folder stands in for the broker: it is read as a file
 stream (each new file is new input, exactly once), with the same envelope
 schema the Kafka or Event Hubs source produces, so the same transforms run
-against a live subscription (see ``anemo.sources.kafka`` and
-``anemo.sources.eventhubs``).  Each job runs its streams over all available
+against a live subscription: pass one made by ``anemo.sources.kafka`` or
+``anemo.sources.eventhubs``, with its server, topic or hub and credentials, as
+``source``.  Each job runs its streams over all available
 input, waits for them, and returns what they wrote, read back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from anemo.functions.headers import ALERT_KEYS
 from anemo.functions.payload import decode_payload, parse_reading
 from anemo.operators.batches import explode_batch
 from anemo.operators.computed import with_computed
 from anemo.operators.devices import load_device_types, match_device_type, registered_reading_schema, typed_signals_key_value
 from anemo.operators.readings import bronze_table_rows, flatten_reading, reading_columns
 from anemo.plans.common import table
-from anemo.plans.oracle import parsed_cte, reading_fields
+from anemo.plans.oracle import ELEMENTS_CTE, last_header_value, parsed_cte, reading_fields
 from anemo.schemas import (
     BRONZE_COLUMNS,
     EVENTHUBS_ENVELOPE,
@@ -38,6 +41,8 @@ from anemo.session import run_folder, run_suffix, use_utc
 from anemo.sources.eventhubs import normalise_eventhubs
 from anemo.sources.files import table_stream
 from anemo.sources.tables import register_table, table_scan
+from anemo.streaming.device_state import STATE_SIGNALS, latest_state
+from anemo.streaming.hubs import eventhubs_messages, ingest_hubs, kafka_messages, register_shared_bronze
 from anemo.streaming.ingest import (
     LANDING_SCHEMA,
     LANDING_TABLE,
@@ -54,16 +59,16 @@ AVAILABLE_NOW: dict[str, Any] = {"availableNow": True}
 BRONZE_SCHEMAS = {TURBINE_TABLE: TURBINE_SCHEMA, WEATHER_TABLE: WEATHER_SCHEMA}
 
 
-def _hub_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The hub capture as a stream of Kafka envelopes."""
+def _hub_stream(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
+    """A stream of Kafka envelopes: the caller's source, or the hub capture in the folder."""
     use_utc(spark)
-    return table_stream(spark, folder, "hub_records", KAFKA_ENVELOPE)
+    return table_stream(spark, folder, "hub_records", KAFKA_ENVELOPE) if source is None else source
 
 
-def _bodies_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The Event Hubs capture as a stream of Event Hubs envelopes."""
+def _bodies_stream(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
+    """A stream of Event Hubs envelopes: the caller's source, or the capture in the folder."""
     use_utc(spark)
-    return table_stream(spark, folder, "hub_bodies", EVENTHUBS_ENVELOPE)
+    return table_stream(spark, folder, "hub_bodies", EVENTHUBS_ENVELOPE) if source is None else source
 
 
 def read_bronze(spark: SparkSession, layout: StoreLayout, table_name: str) -> DataFrame:
@@ -72,18 +77,23 @@ def read_bronze(spark: SparkSession, layout: StoreLayout, table_name: str) -> Da
     return spark.read.schema(schema).parquet(layout.table(table_name)).select(*schema.fieldNames())
 
 
+def bronze_names(names: dict[str, str] | None = None) -> dict[str, str]:
+    """The catalog name of each bronze table: the caller's, or a fresh one."""
+    suffix = run_suffix()
+    return names or {route: f"{route}_{suffix}" for route in BRONZE_SCHEMAS}
+
+
 def register_and_read(spark: SparkSession, layout: StoreLayout, deadline_seconds: float,
-                      queries: dict[str, StreamingQuery] | None = None) -> DataFrame:
-    """Register both bronze tables under fresh names and read them by name.
+                      queries: dict[str, StreamingQuery] | None = None, names: dict[str, str] | None = None) -> DataFrame:
+    """Register both bronze tables and read them by name.
 
     Registration waits for each sink's first commit; the tables are read once
     the streams have ended, so that every micro-batch is in them.
     """
-    suffix = run_suffix()
-    names = {}
+    names = bronze_names(names)
     for route, schema in BRONZE_SCHEMAS.items():
-        names[route] = register_table(
-            spark, f"{route}_{suffix}", layout.table(route), "parquet", deadline_seconds, schema, ("date",),
+        register_table(
+            spark, names[route], layout.table(route), "parquet", deadline_seconds, schema, ("date",),
             query=(queries or {}).get(route),
         )
     await_queries(queries or {})
@@ -100,8 +110,8 @@ def run_bronze_ingest(
     return queries
 
 
-def kafka_bronze_ingest(spark: SparkSession, folder: str, root: str | None = None,
-                        deadline_seconds: float = 120.0) -> DataFrame:
+def kafka_bronze_ingest(spark: SparkSession, folder: str, root: str | None = None, deadline_seconds: float = 120.0,
+                        source: DataFrame | None = None, names: dict[str, str] | None = None) -> DataFrame:
     """Hub records to date-partitioned turbine_raw and weather_raw tables.
 
     Parses with the declared reading schema, routes on whether a temperature
@@ -110,16 +120,16 @@ def kafka_bronze_ingest(spark: SparkSession, folder: str, root: str | None = Non
     by side.
     """
     layout = StoreLayout(root or run_folder(spark, "kafka-bronze"))
-    queries = bronze_ingest(_hub_stream(spark, folder), layout, trigger=AVAILABLE_NOW)
-    return register_and_read(spark, layout, deadline_seconds, queries)
+    queries = bronze_ingest(_hub_stream(spark, folder, source), layout, trigger=AVAILABLE_NOW)
+    return register_and_read(spark, layout, deadline_seconds, queries, names)
 
 
-def eventhubs_bronze_ingest(spark: SparkSession, folder: str, root: str | None = None,
-                            deadline_seconds: float = 120.0) -> DataFrame:
+def eventhubs_bronze_ingest(spark: SparkSession, folder: str, root: str | None = None, deadline_seconds: float = 120.0,
+                            source: DataFrame | None = None, names: dict[str, str] | None = None) -> DataFrame:
     """The same bronze ingest, fed through the Event Hubs interface."""
     layout = StoreLayout(root or run_folder(spark, "eventhubs-bronze"))
-    queries = bronze_ingest(normalise_eventhubs(_bodies_stream(spark, folder)), layout, trigger=AVAILABLE_NOW)
-    return register_and_read(spark, layout, deadline_seconds, queries)
+    queries = bronze_ingest(normalise_eventhubs(_bodies_stream(spark, folder, source)), layout, trigger=AVAILABLE_NOW)
+    return register_and_read(spark, layout, deadline_seconds, queries, names)
 
 
 def _bronze_sql(table: str, payload: str) -> str:
@@ -137,14 +147,76 @@ KAFKA_BRONZE_INGEST_SQL = _bronze_sql("hub_records", "value")
 EVENTHUBS_BRONZE_INGEST_SQL = _bronze_sql("hub_bodies", "body")
 
 
-def landing_then_split(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def two_hub_bronze_ingest(
+    spark: SparkSession, folder: str, root: str | None = None, kafka: DataFrame | None = None,
+    eventhubs: DataFrame | None = None, hubs: Sequence[str] = ("kafka", "eventhubs"), names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Hubs with different interfaces streamed into one shared pair of bronze tables.
+
+    ``kafka`` and ``eventhubs`` are live or stored streams in their own
+    envelopes; by default the captures in the folder.  ``hubs`` names those to
+    ingest: each has its own checkpoint under ``root`` and may join or stay
+    out of any later run.  Returns the rows of both registered tables.
+    """
+    layout = StoreLayout(root or run_folder(spark, "two-hubs"))
+    messages = {
+        "kafka": lambda: kafka_messages(_hub_stream(spark, folder, kafka)),
+        "eventhubs": lambda: eventhubs_messages(_bodies_stream(spark, folder, eventhubs)),
+    }
+    await_queries(ingest_hubs({hub: messages[hub]() for hub in hubs}, layout, trigger=AVAILABLE_NOW))
+    names = bronze_names(names)
+    register_shared_bronze(spark, layout, names)
+    keep = ("source", "partition", "position", "hub_time", "alert")
+    rows = bronze_table_rows(spark.table(names[TURBINE_TABLE]), spark.table(names[WEATHER_TABLE]), keep=keep)
+    return rows.select("source", "partition", "position", "hub_time", *BRONZE_COLUMNS, "alert")
+
+
+def _hub_rows_sql(name: str, hub: str, payload: str, position: str, hub_time: str, alert: str) -> str:
+    return f"""SELECT * FROM (WITH {parsed_cte(hub, payload)}
+SELECT '{name}' AS source, CAST(partition AS VARCHAR) AS partition, {position} AS position, {hub_time} AS hub_time,
+       CASE WHEN r_temperature IS NOT NULL THEN 'weather_raw' ELSE 'turbine_raw' END AS "table",
+       r_date AS date, r_timestamp AS "timestamp", r_deviceId AS deviceId,
+       CASE WHEN r_temperature IS NULL THEN r_rpm END AS rpm, CASE WHEN r_temperature IS NULL THEN r_angle END AS angle,
+       r_temperature AS temperature, CASE WHEN r_temperature IS NOT NULL THEN r_humidity END AS humidity,
+       CASE WHEN r_temperature IS NOT NULL THEN r_windspeed END AS windspeed,
+       CASE WHEN r_temperature IS NOT NULL THEN r_winddirection END AS winddirection, {alert} AS alert
+FROM parsed)"""
+
+
+TWO_HUB_BRONZE_INGEST_SQL = f"""{_hub_rows_sql("kafka", "hub_records", "value", '"offset"', '"timestamp"',
+                                                f"decode({last_header_value('headers', ALERT_KEYS)})")}
+UNION ALL
+{_hub_rows_sql("eventhubs", "hub_bodies", "body", "sequenceNumber", "enqueuedTime",
+               last_header_value("properties", ALERT_KEYS))}"""
+
+
+def device_latest_state(spark: SparkSession, folder: str, root: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Every device's last report and latest known signals, kept as streaming state.
+
+    With a ``root`` the state goes on from that folder's checkpoint, so a
+    later run only reads what has arrived since.
+    """
+    return stream_snapshot(latest_state(_hub_stream(spark, folder, source)), mode="complete", folder=root)
+
+
+DEVICE_LATEST_STATE_SQL = f"""WITH {ELEMENTS_CTE},
+parsed AS (SELECT *, {reading_fields('j')} FROM els),
+seen AS (SELECT *, row(r_timestamp, hub_time, topic, partition, "offset", position) AS seen_at FROM parsed
+         WHERE r_deviceId IS NOT NULL AND r_timestamp IS NOT NULL)
+SELECT r_deviceId AS deviceId, max(r_timestamp) AS last_seen,
+       {", ".join(f"max_by(r_{s}, seen_at) FILTER (WHERE r_{s} IS NOT NULL) AS {s}" for s in STATE_SIGNALS)}
+FROM seen GROUP BY 1"""
+
+
+def landing_then_split(spark: SparkSession, folder: str, root: str | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
     """Land raw envelopes in iot_raw by arrival day, then build bronze from iot_raw.
 
     The broker is read once; the second stream reads the landing table
     through its sink log.  Returns iot_raw; the bronze tables sit beside it.
     """
     layout = StoreLayout(root or run_folder(spark, "landing"))
-    await_queries([raw_landing(_hub_stream(spark, folder), layout, trigger=AVAILABLE_NOW)])
+    await_queries([raw_landing(_hub_stream(spark, folder, source), layout, trigger=AVAILABLE_NOW)])
     run_bronze_ingest(landing_stream(spark, layout).drop("arrival_date"), layout)
     return spark.read.schema(LANDING_SCHEMA).parquet(layout.table(LANDING_TABLE)).select(*LANDING_SCHEMA.fieldNames())
 
@@ -153,14 +225,15 @@ LANDING_THEN_SPLIT_SQL = """SELECT key, value, topic, partition, "offset", times
        CAST(timestamp AS DATE) AS arrival_date FROM hub_records"""
 
 
-def batched_message_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def batched_message_ingest(spark: SparkSession, folder: str, root: str | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
     """Unpack batched payloads into one reading per element, then route them.
 
     Each reading keeps its record (partition, offset) and array position, and
     the bronze tables store those beside their own columns.
     """
     layout = StoreLayout(root or run_folder(spark, "batched"))
-    elements = explode_batch(_hub_stream(spark, folder), keep=("partition", "offset"))
+    elements = explode_batch(_hub_stream(spark, folder, source), keep=("partition", "offset"))
     readings = with_computed(elements.withColumnRenamed("reading", "text"), "reading", parse_reading("text")).select(
         "partition", "offset", "position", *reading_columns()
     )
@@ -180,17 +253,7 @@ PROVENANCE = StructType(
 )
 
 
-_IS_ARRAY = "json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'ARRAY'"
-
-BATCHED_MESSAGE_INGEST_SQL = f"""WITH src AS (SELECT partition, "offset", decode(value) AS txt FROM hub_records),
-arr AS (SELECT partition, "offset", CAST(txt AS JSON) AS a FROM src WHERE {_IS_ARRAY}),
-arr_el AS (SELECT partition, "offset", CAST(i AS INTEGER) AS position, json_extract(a, '$[' || i || ']') AS e
-           FROM (SELECT *, unnest(range(CAST(json_array_length(a) AS BIGINT))) AS i FROM arr)),
-single AS (SELECT partition, "offset", 0 AS position,
-                  CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'OBJECT' THEN try_cast(txt AS JSON) END AS e
-           FROM src WHERE txt IS NULL OR NOT ({_IS_ARRAY})),
-els AS (SELECT partition, "offset", position, CASE WHEN json_type(e) = 'OBJECT' THEN e END AS j FROM arr_el
-        UNION ALL SELECT partition, "offset", position, e AS j FROM single),
+BATCHED_MESSAGE_INGEST_SQL = f"""WITH {ELEMENTS_CTE},
 parsed AS (SELECT *, {reading_fields('j')} FROM els)
 SELECT partition, "offset", position,
        CASE WHEN r_temperature IS NOT NULL THEN 'weather_raw' ELSE 'turbine_raw' END AS "table",
@@ -239,7 +302,7 @@ def silver_dedup_stream(spark: SparkSession, folder: str, root: str | None = Non
     else:
         silver = readings.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(READING_FIELDS)
     query = partitioned_sink(silver, layout.table("silver_readings"), layout.checkpoint("silver_readings"),
-                             trigger=AVAILABLE_NOW)
+                             trigger=AVAILABLE_NOW, rebalance=False)
     await_queries([query])
     return spark.read.schema(silver.schema).parquet(layout.table("silver_readings")).select(*READING_FIELDS, "date")
 
@@ -250,17 +313,17 @@ SELECT DISTINCT r_timestamp AS timestamp, r_deviceId AS deviceId, r_temperature
 FROM parsed WHERE r_deviceId IS NOT NULL AND r_timestamp IS NOT NULL"""
 
 
-def kafka_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_envelopes(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
     """The subscription's records, unchanged, in the fixed Kafka envelope."""
-    return stream_snapshot(_hub_stream(spark, folder), mode="append")
+    return stream_snapshot(_hub_stream(spark, folder, source), mode="append")
 
 
 KAFKA_ENVELOPES_SQL = """SELECT key, value, topic, partition, "offset", timestamp, timestampType, headers FROM hub_records"""
 
 
-def eventhubs_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+def eventhubs_envelopes(spark: SparkSession, folder: str, source: DataFrame | None = None) -> DataFrame:
     """Event Hubs messages normalised to the common envelope (payload in value)."""
-    return stream_snapshot(normalise_eventhubs(_bodies_stream(spark, folder)), mode="append")
+    return stream_snapshot(normalise_eventhubs(_bodies_stream(spark, folder, source)), mode="append")
 
 
 EVENTHUBS_ENVELOPES_SQL = """SELECT body AS value, enqueuedTime AS timestamp, partition, sequenceNumber, properties,

@@ -73,3 +73,17 @@ def enqueued_time(headers: str = "headers") -> str:
 def floor_ms(ts: str) -> str:
     us = f"epoch_us({ts})"
     return f"(({us} - ((({us} % 1000) + 1000) % 1000)) // 1000)"
+
+
+_IS_ARRAY = "json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'ARRAY'"
+
+# CTEs src, arr, arr_el, single, els: one row per reading of every hub record, batches unpacked, its JSON object in j.
+ELEMENTS_CTE = f"""src AS (SELECT topic, partition, "offset", "timestamp" AS hub_time, decode(value) AS txt FROM hub_records),
+arr AS (SELECT * EXCLUDE (txt), CAST(txt AS JSON) AS a FROM src WHERE {_IS_ARRAY}),
+arr_el AS (SELECT * EXCLUDE (a, i), CAST(i AS INTEGER) AS position, json_extract(a, '$[' || i || ']') AS e
+           FROM (SELECT *, unnest(range(CAST(json_array_length(a) AS BIGINT))) AS i FROM arr)),
+single AS (SELECT * EXCLUDE (txt), 0 AS position,
+                  CASE WHEN json_valid(txt) AND json_type(try_cast(txt AS JSON)) = 'OBJECT' THEN try_cast(txt AS JSON) END AS e
+           FROM src WHERE txt IS NULL OR NOT ({_IS_ARRAY})),
+els AS (SELECT * EXCLUDE (e), CASE WHEN json_type(e) = 'OBJECT' THEN e END AS j FROM arr_el
+        UNION ALL SELECT * EXCLUDE (e), e AS j FROM single)"""

@@ -6,10 +6,6 @@ from pyspark.sql import types as T
 
 # Declared reading schema: one wide schema covers every device type and a
 # signal a device does not send parses to null.
-READING_DDL = (
-    "timestamp timestamp, deviceId string, temperature double, humidity double, "
-    "windspeed double, winddirection string, rpm double, angle double"
-)
 READING_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.TimestampType()),

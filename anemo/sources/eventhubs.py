@@ -7,6 +7,8 @@ downstream ignore which interface delivered a message.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -14,14 +16,19 @@ from pyspark.sql.types import MapType
 
 def eventhubs_options(
     connection_string: str, consumer_group: str | None = None, starting_position: str | None = None,
-    extra: dict[str, str] | None = None,
+    extra: dict[str, str] | None = None, hub: str | None = None, encrypt: Callable[[str], str] | None = None,
 ) -> dict[str, str]:
     """Connector options; the connection string comes from the caller.
 
-    The connector expects the connection string in its encrypted form; pass
-    it encrypted if the connector version requires that.
+    ``hub`` names the hub if the connection string is that of a namespace.
+    Connector versions that expect the connection string encrypted bring the
+    function for it; pass it as ``encrypt``.
     """
-    opts = {"eventhubs.connectionString": connection_string}
+    named = any(part.startswith("EntityPath=") for part in connection_string.split(";"))
+    if hub and named:
+        raise ValueError("the connection string already names a hub")
+    full = f"{connection_string.rstrip(';')};EntityPath={hub}" if hub else connection_string
+    opts = {"eventhubs.connectionString": encrypt(full) if encrypt else full}
     if consumer_group:
         opts["eventhubs.consumerGroup"] = consumer_group
     if starting_position:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -111,17 +112,39 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     A table read earlier in the session keeps its file listing; refreshing
     makes data committed since then (new files, new partitions) visible.
     """
-    ident = _quote_ident(name)
-    spark.catalog.refreshTable(name)
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-    if partitioned:
-        try:
-            spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
-        except AnalysisException:
-            pass
+    recover_partitions(spark, name)
     return spark.table(name)
 
 
+def recover_partitions(spark: SparkSession, name: str) -> None:
+    """Take up files and partitions that were stored since the table was last read."""
+    spark.catalog.refreshTable(name)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {_quote_ident(name)} RECOVER PARTITIONS")
+
+
+def replace_partitions(spark: SparkSession, name: str, location: str, values: Sequence[str], by: str = "date") -> None:
+    """Point the named partitions of a table to the folders that hold their new rows.
+
+    ``location`` holds rows partitioned by ``by``.  A value without a folder
+    there loses its partition.  Only the catalog changes, one partition at a
+    time: readers never see half-written rows, and the old files stay.
+    """
+    table = _quote_ident(name)
+    present = {r[by] for r in spark.read.load(location).select(F.col(by).cast("string")).distinct().collect()}
+    known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for value in values:
+        partition = f"PARTITION (`{by}` = {_quote_path(value)})"
+        place = _quote_path(f"{location.rstrip('/')}/{by}={value}")
+        if value not in present:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+        elif f"{by}={value}" in known:
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {place}")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION {place}")
+    spark.catalog.refreshTable(name)
+
+
 def table_stream(spark: SparkSession, name: str) -> DataFrame:
     """A table read as a stream: its existing rows, then rows appended later."""
     return spark.readStream.table(name)

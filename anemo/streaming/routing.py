@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.functions.payload import JSON_OPTIONS, decode_payload, partition_date
-from anemo.operators.devices import DeviceType, match_device_type, table_columns
+from anemo.functions.payload import decode_payload, parse_reading, partition_date
+from anemo.operators.computed import with_computed
+from anemo.operators.devices import DeviceType, match_device_type, registered_reading_schema, table_columns
 from anemo.schemas import REJECTS_TABLE
 
 
@@ -37,12 +38,9 @@ def route_by_type(hub: DataFrame, types: Sequence[DeviceType]) -> DataFrame:
     raw value; matched records carry their reading and no raw value.
     """
     signals = union_signals(types)
-    schema = ", ".join(["`timestamp` timestamp", "`deviceId` string"] + [f"`{n}` {d}" for n, d in signals])
     text = decode_payload("value")
     matched = match_device_type(hub.withColumn("payload", text), types, "payload")
-    parsed = matched.select(
-        "*", F.explode(F.array(F.from_json(F.col("payload"), schema, JSON_OPTIONS))).alias("_r")
-    )
+    parsed = with_computed(matched, "_r", parse_reading("payload", registered_reading_schema(types)))
     is_match = F.col("device_type").isNotNull()
     signal_cols = []
     for name, _ in signals:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -27,6 +28,7 @@ def partitioned_sink(
     partition_by: Sequence[str] = ("date",),
     query_name: str | None = None,
     options: dict[str, str] | None = None,
+    rebalance: bool = True,
 ) -> StreamingQuery:
     """Append a stream to ``path`` partitioned by ``partition_by``; returns the query.
 
@@ -34,7 +36,13 @@ def partitioned_sink(
     as ``{"availableNow": True}`` or ``{"processingTime": "30 seconds"}``;
     without one, micro-batches run back to back.  A null partition value
     lands in the store's default-partition directory.
+
+    Each micro-batch is rebalanced by partition value, so that the number of
+    files follows its size, not its number of tasks.  Turn that off for a
+    stream with state, whose plan cannot adapt to the size.
     """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

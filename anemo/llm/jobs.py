@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.llm import fingerprints, language_id, language_model, mixing, packing, quality, sharding, simhash_groups, vector_groups, web_archives
+from anemo.llm import (
+    fingerprints,
+    language_id,
+    language_model,
+    lexical_search,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    simhash_groups,
+    vector_groups,
+    web_archives,
+    whitening,
+)
 from anemo.sources.files import read_table
 
 
@@ -60,3 +73,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item by their terms."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their four leading components, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anemo.llm.batches import one_by_one
+
 SEGMENT = 64
 HIDDEN = 8
 UNKNOWN = "und"
@@ -226,7 +228,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     schema = kept.limit(0).withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             names, scores = predict(tagger, (t.as_py() for t in batch.column(at)))
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from anemo.llm.batches import one_by_one
 from anemo.llm.tokens import WordTokenizer, vocabulary_path
 from anemo.session import run_folder
 
@@ -26,8 +27,8 @@ END_ID = 2
 SHARD_TOKENS = 1 << 20
 #: So many shards' tokens are sorted and packed by one task.
 TASK_SHARDS = 4
-SLICE_ROWS = 4000
-SLICE_BYTES = 16 << 20
+SLICE_ROWS = 1000
+SLICE_BYTES = 4 << 20
 K1, B = 1.2, 0.75
 #: Where a row stands in the order of its table: file, start of the part of it that a task reads, row.
 PLACE = {"_file": "string", "_block": "long", "_nth": "long"}
@@ -62,7 +63,7 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             for start, stop in _slices(batch.column(1)):
                 rows = batch.slice(start, stop - start)
                 ids, bounds = _tokenizer(vocabulary).encode(rows.column(1))
@@ -90,7 +91,7 @@ def document_frequencies(tokenized: DataFrame, vocabulary_size: int) -> tuple[np
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, found = np.zeros(vocabulary_size, bool), np.zeros(vocabulary_size + 2, np.int64)
-        for batch in batches:
+        for batch in one_by_one(batches):
             for ids in batch.column(0):
                 ids = np.frombuffer(ids.as_buffer(), "<u4")
                 found[_terms(ids, seen)] += 1
@@ -223,7 +224,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, at = np.zeros(size, bool), np.zeros(size, np.int64)
-        for batch in batches:
+        for batch in one_by_one(batches):
             leading = np.full((3, len(batch)), -1)
             for i, data in enumerate(batch.column(1)):
                 ids = np.frombuffer(data.as_buffer(), "<u4")
@@ -254,7 +255,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
             ids.clear()
             docs.clear()
 
-        for batch in batches:
+        for batch in one_by_one(batches):
             for doc_id, data, span in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 if docs and span != current:
                     yield from shard()

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anemo.llm.batches import one_by_one
 from anemo.session import run_folder
 
 TRAINING_DOCUMENTS = 6000
@@ -121,7 +122,7 @@ def judge_texts(docs: DataFrame, judge: Judge) -> DataFrame:
     at = typed.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             chance = np.concatenate([judge.probability([t.as_py() or ""]) for t in batch.column(at)] or [np.empty(0)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], [*batch.schema.names, "text_quality"])
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anemo.llm.batches import one_by_one
 from anemo.llm.components import connected_components, star_links
 from anemo.llm.text import words
 from anemo.session import checkpoint_root
@@ -60,7 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """``doc_id`` and the 64-bit ``code`` of every document, as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             codes = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
 
@@ -146,7 +147,7 @@ def near_codes(codes: DataFrame, radius: int = RADIUS) -> DataFrame:
                 waiting.clear()
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-        for batch in batches:
+        for batch in one_by_one(batches):
             keys = np.concatenate([keys, batch.column(0).to_numpy()])
             found = np.concatenate([found, batch.column(1).to_numpy().view(np.uint64)])
             # The last bucket may go on in the next batch.

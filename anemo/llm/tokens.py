@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 WORD_END = "\0"
 #: Latin letters with one lower-case form, then ASCII marks but for the apostrophe.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-\u012F]*)([!-&(-/:-@\[-`{-~]*)")

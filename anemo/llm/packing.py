@@ -213,7 +213,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     spark = docs.sparkSession
     vocabulary = vocabulary or vocabulary_path()
     folder = run_folder(spark, "tokens")
-    tokenize(with_place(docs) if spans > 1 else docs, vocabulary).write.parquet(folder)
+    tokenize(with_place(docs) if spans > 1 else docs, vocabulary).write.option("compression", "zstd").parquet(folder)
     tokenized = spark.read.parquet(folder)
     size = WordTokenizer(vocabulary).vocabulary_size
     found, total, mean_length = document_frequencies(tokenized, size)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.operators import forecast, wind
+from anemo.operators import availability, forecast, wind
 from anemo.plans.common import table
 
 
@@ -41,3 +41,18 @@ def temperature_forecast_model(spark: SparkSession, folder: str, split: str = "2
     """Hourly temperatures from ``split`` (UTC) on, forecast from the readings before it, beside the measured ones."""
     weather = table(spark, folder, "weather_landed")
     return forecast.hourly_forecast(weather, F.lit(split).cast("timestamp"))
+
+
+def turbine_operating_hours(spark: SparkSession, folder: str, hold_seconds: float = 3600.0) -> DataFrame:
+    """Every turbine's day in running, idle and unknown hours, the basis of availability reports."""
+    return availability.operating_hours(table(spark, folder, "turbine_landed"), hold_seconds)
+
+
+TURBINE_OPERATING_HOURS_SQL = """WITH points AS (SELECT deviceId, epoch_us(timestamp) AS t, max(rpm) > 0 AS running FROM turbine_landed
+  WHERE deviceId IS NOT NULL AND timestamp IS NOT NULL AND rpm IS NOT NULL GROUP BY 1, 2),
+spans AS (SELECT *, least(t + 3600000000, coalesce(lead(t) OVER (PARTITION BY deviceId ORDER BY t), t + 3600000000)) AS e FROM points),
+parts AS (SELECT *, unnest(range(t // 86400000000, (e - 1) // 86400000000 + 1)) AS d FROM spans),
+sums AS (SELECT deviceId, d, least(e, (d + 1) * 86400000000) - greatest(t, d * 86400000000) AS us, running FROM parts)
+SELECT deviceId, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, coalesce(sum(us) FILTER (running), 0) / 3600000000 AS running_hours,
+       coalesce(sum(us) FILTER (NOT running), 0) / 3600000000 AS idle_hours, 24 - sum(us) / 3600000000 AS unknown_hours
+FROM sums GROUP BY 1, 2"""

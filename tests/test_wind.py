@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from anemo.operators.asof import as_of_join
+from anemo.operators.availability import operating_hours
 from anemo.operators.forecast import hourly_forecast
 from anemo.operators.wind import power_curve
 from anemo.plans import wind_reports
@@ -80,3 +81,13 @@ def test_later_temperatures_change_no_forecast(spark):
     assert forecasts(weather) == forecasts(altered)
     assert any(device == "new" for device, _ in forecasts(weather))
     assert {r["forecast"] for r in hourly_forecast(weather, F.lit("2020-01-01").cast("timestamp")).collect()} == {0.0}
+
+
+def test_operating_hours_split_at_midnight(spark):
+    hour = 3600
+    rows = [(23.5 * hour, 5.0), (23.5 * hour, 0.0), (49 * hour, 0.0), (49.25 * hour, 3.0), (None, 9.0), (50 * hour, None)]
+    turbine = spark.createDataFrame([(None, at(s), "T", rpm, None) for s, rpm in rows], TURBINE_SCHEMA)
+    hours = lambda hold: {str(r.day): tuple(r)[2:] for r in operating_hours(turbine, hold * hour).collect()}
+    assert hours(1) == {"2026-03-01": (0.5, 0, 23.5), "2026-03-02": (0.5, 0, 23.5), "2026-03-03": (1.0, 0.25, 22.75)}
+    # A state may be held for longer than a day.
+    assert hours(100)["2026-03-02"] == (24.0, 0, 0)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.batches import one_by_one
+from anemo.llm.columns import keeping_columns
 
 SEGMENT = 64
 HIDDEN = 8
@@ -255,7 +256,10 @@ def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """The documents with a recognisable language.
 
     Rejects texts without letters, and those whose best language is hardly
-    likelier than the others.  Texts that mix languages stay.
+    likelier than the others.  Texts that mix languages stay, and so do all
+    columns, whatever their names.
     """
-    found = identify_languages(docs)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(docs.columns)
+    def recognised(rows: DataFrame) -> DataFrame:
+        return identify_languages(rows).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
+
+    return keeping_columns(docs, ("doc_id", "text", "lang"), recognised)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anemo.llm.columns import keeping_columns
 from anemo.llm.text import word_count
 from anemo.session import checkpoint_root
 
@@ -22,7 +23,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SLOPES = (0.5, 0.0, -0.5)
 SHARE = 1.5
 MAX_REPEATS = 2
-SPANS = 256
 
 
 def source_targets(
@@ -114,9 +114,13 @@ def mix_sources(
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The documents of a mix in training order, one row for each time a document is due.
 
-    Keeps the columns of ``docs``.  A document at the cut of its source's
+    Keeps the columns of ``docs``, whatever their names.  A document at the cut of its source's
     target is taken whole.  Rows that repeat an id and size share its passes.
     """
+    return keeping_columns(docs, ("doc_id", "text", "source"), lambda rows: _repeat_by_mix(rows, settings))
+
+
+def _repeat_by_mix(docs: DataFrame, settings: dict) -> DataFrame:
     mix = mix_sources(docs, **settings).where("taken > 0").select(
         F.col("doc_id").alias("mixed_id"), F.col("size").alias("mixed_size"), F.col("due").alias("mixed_due")
     )

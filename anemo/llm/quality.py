@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.batches import one_by_one
+from anemo.llm.columns import keeping_columns
 from anemo.session import run_folder
 
 TRAINING_DOCUMENTS = 6000
@@ -189,7 +190,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
-    """The documents judged worth keeping, with their own columns."""
+    """The documents judged worth keeping, with all their columns, whatever their names."""
+    return keeping_columns(docs, ("doc_id", "text", host, path), lambda rows: _judged_good(rows, labels, host, path))
+
+
+def _judged_good(docs: DataFrame, labels: DataFrame, host: str, path: str) -> DataFrame:
     folder = run_folder(docs.sparkSession, "quality")
     names = [f"c{i}" for i in range(len(docs.columns))]
     judged = judge_texts(docs, learn_judge(docs, labels))

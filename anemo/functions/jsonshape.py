@@ -39,6 +39,11 @@ def object_keys(text: Column | str) -> Column:
     return F.map_keys(_only(as_col(text), "map<string,string>"))
 
 
+def object_entries(text: Column | str) -> Column:
+    """Top-level entries of a JSON object in order, each value as text; null for anything else."""
+    return F.map_entries(_only(as_col(text), "map<string,string>"))
+
+
 def array_length(text: Column | str) -> Column:
     """Element count of a valid JSON array; null for anything else."""
     length = F.size(_only(as_col(text), "array<string>"))

@@ -13,12 +13,14 @@ from anemo.llm import (
     mixing,
     packing,
     quality,
+    reviewed_quality,
     sharding,
     simhash_groups,
     vector_groups,
     web_archives,
     whitening,
 )
+from anemo.session import use_utc
 from anemo.sources.files import read_table
 
 
@@ -83,3 +85,11 @@ def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings along their four leading components, scaled to unit variance."""
     return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def reviewed_document_quality(spark: SparkSession, folder: str, split: str = "2026-03-21 00:00:00") -> DataFrame:
+    """Quality of every site document, learned from the verdicts given before ``split`` (UTC)."""
+    known = F.col("reviewed_at") < F.lit(split).cast("timestamp")
+    section = F.regexp_extract("path", "^/?([^/]*)", 1)
+    docs = read_table(use_utc(spark), folder, "site_documents")
+    return reviewed_quality.rate_documents(docs, F.when(known, F.col("approved")), F.lower("host"), section)

@@ -148,30 +148,49 @@ def _strength(sites: DataFrame, prior: Column) -> float:
     return max(1.0, within / max(between, within * 1e-4))
 
 
-def with_site_posteriors(judged: DataFrame, host: str, path: str) -> DataFrame:
-    """Combine ``text_quality`` with posteriors of the columns ``host`` and ``path``.
+def add_site_quality(rows: DataFrame, host: str, path: str, evidence: str) -> tuple[DataFrame, float]:
+    """Add ``site_quality``, what the other documents of a site say, and give the average evidence.
 
-    Adds ``site_quality`` (posterior of the path) and ``quality``: the text's
-    odds, with the site's odds in place of the average ones.  ``judged``
-    should be stored, as it is read twice.  Null hosts and paths form sites
-    of their own.
+    ``evidence`` is a number from 0 to 1, or null for documents that say
+    nothing.  A document does not count towards its own site, so it is never
+    heard twice.  ``rows`` should be stored, as it is read twice.  Null hosts
+    and paths form sites of their own.
     """
-    total = [F.sum("text_quality").alias("total"), F.count("*").alias("n")]
-    paths = judged.groupBy(F.col(host).alias("at_host"), F.col(path).alias("at_path")).agg(*total).checkpoint()
+    total = [F.coalesce(F.sum(evidence), F.lit(0.0)).alias("total"), F.count(evidence).alias("n")]
+    paths = rows.groupBy(F.col(host).alias("at_host"), F.col(path).alias("at_path")).agg(*total).checkpoint()
     hosts = paths.groupBy("at_host").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     everything = paths.agg(F.sum("total"), F.sum("n")).first()
-    average = (everything[0] or 0.5) / (everything[1] or 1)
-    strength = _strength(hosts, F.lit(average))
-    hosts = hosts.select(F.col("at_host").alias("of_host"), ((F.col("total") + strength * average) / (F.col("n") + strength)).alias("prior"))
-    paths = paths.join(hosts, F.col("at_host").eqNullSafe(F.col("of_host"))).drop("of_host")
-    strength = _strength(paths, F.col("prior"))
-    sites = paths.select("at_host", "at_path", ((F.col("total") + strength * F.col("prior")) / (F.col("n") + strength)).alias("site_quality"))
+    average = everything[0] / everything[1] if everything[0] and everything[1] else 0.5
+    average = min(max(average, EPSILON), 1 - EPSILON)
+    host_strength = _strength(hosts.where("n > 0"), F.lit(average))
+    prior = lambda total, n: (total + host_strength * average) / (n + host_strength)
+    hosts = hosts.select(F.col("at_host").alias("of_host"), F.col("total").alias("host_total"), F.col("n").alias("host_n"))
+    sites = paths.join(hosts, F.col("at_host").eqNullSafe(F.col("of_host"))).drop("of_host")
+    strength = _strength(sites.where("n > 0").withColumn("prior", prior(F.col("host_total"), F.col("host_n"))), F.col("prior"))
     if paths.count() <= BROADCAST_SITES:
         sites = F.broadcast(sites)
-    odds = lambda p: F.log(p / (1 - p))
-    shift = odds(F.col("site_quality")) - math.log(average / (1 - average))
-    joined = judged.join(sites, F.col(host).eqNullSafe(F.col("at_host")) & F.col(path).eqNullSafe(F.col("at_path")))
-    return joined.drop("at_host", "at_path").withColumn("quality", 1 / (1 + F.exp(-(odds(F.col("text_quality")) + shift))))
+    own, heard = F.coalesce(evidence, F.lit(0.0)), F.col(evidence).isNotNull().cast("int")
+    level = prior(F.col("host_total") - own, F.col("host_n") - heard)
+    posterior = (F.col("total") - own + strength * level) / (F.col("n") - heard + strength)
+    joined = rows.join(sites, F.col(host).eqNullSafe(F.col("at_host")) & F.col(path).eqNullSafe(F.col("at_path")))
+    kept = [F.col(c) for c in rows.columns]
+    return joined.select(*kept, F.greatest(F.lit(EPSILON), F.least(F.lit(1 - EPSILON), posterior)).alias("site_quality")), average
+
+
+def log_odds(chance: Column) -> Column:
+    return F.log(chance / (1 - chance))
+
+
+def with_site_posteriors(judged: DataFrame, host: str, path: str) -> DataFrame:
+    """Combine ``text_quality`` with posteriors of the columns ``host`` and ``path``.
+
+    Adds ``site_quality`` (posterior of the path, from its other documents)
+    and ``quality``: the text's odds, with the site's odds in place of the
+    average ones.
+    """
+    joined, average = add_site_quality(judged, host, path, "text_quality")
+    shift = log_odds(F.col("site_quality")) - math.log(average / (1 - average))
+    return joined.withColumn("quality", 1 / (1 + F.exp(-(log_odds(F.col("text_quality")) + shift))))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:

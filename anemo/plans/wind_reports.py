@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.operators import availability, forecast, wind
+from anemo.operators import availability, forecast, training_set, wind
 from anemo.plans.common import table
+from anemo.session import run_folder
 
 
 def turbine_weather_join(spark: SparkSession, folder: str, station: str = wind.MAIN_STATION) -> DataFrame:
@@ -56,3 +57,24 @@ sums AS (SELECT deviceId, d, least(e, (d + 1) * 86400000000) - greatest(t, d * 8
 SELECT deviceId, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, coalesce(sum(us) FILTER (running), 0) / 3600000000 AS running_hours,
        coalesce(sum(us) FILTER (NOT running), 0) / 3600000000 AS idle_hours, 24 - sum(us) / 3600000000 AS unknown_hours
 FROM sums GROUP BY 1, 2"""
+
+
+def turbine_training_set(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The table that models of turbine speed train on, stored at ``location`` and read back."""
+    location = location or f"{run_folder(spark, 'training-set')}/rows"
+    rows = training_set.hourly_training_rows(table(spark, folder, "turbine_landed"), table(spark, folder, "weather_landed"))
+    rows.write.parquet(location)
+    return spark.read.parquet(location)
+
+
+TURBINE_TRAINING_SET_SQL = """WITH t AS (SELECT DISTINCT * FROM turbine_landed WHERE deviceId IS NOT NULL AND timestamp IS NOT NULL AND rpm IS NOT NULL),
+w AS (SELECT DISTINCT * FROM weather_landed WHERE timestamp IS NOT NULL),
+h AS (SELECT deviceId, date_trunc('hour', timestamp) AS hour_start, avg(rpm) AS target_rpm FROM t GROUP BY 1, 2),
+past AS (SELECT h.deviceId, hour_start, max(t.timestamp) AS last_time, arg_max(t.rpm, (t.timestamp, t.rpm)) AS last_rpm,
+                count(*) FILTER (t.timestamp >= hour_start - INTERVAL 24 HOUR) AS n,
+                avg(t.rpm) FILTER (t.timestamp >= hour_start - INTERVAL 24 HOUR) AS mean
+         FROM h JOIN t ON t.deviceId = h.deviceId AND t.timestamp < hour_start GROUP BY 1, 2),
+farm AS (SELECT date_trunc('hour', timestamp) + INTERVAL 1 HOUR AS hour_start, avg(windspeed) AS windspeed, avg(temperature) AS temperature
+         FROM w GROUP BY 1)
+SELECT h.deviceId, h.hour_start, target_rpm, last_time, last_rpm, coalesce(n, 0) AS day_readings, mean AS day_mean_rpm, windspeed, temperature
+FROM h LEFT JOIN past USING (deviceId, hour_start) LEFT JOIN farm USING (hour_start)"""

@@ -106,6 +106,14 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return name
 
 
+def add_columns(spark: SparkSession, name: str, columns: StructType) -> None:
+    """Widen a table by those of ``columns`` that it lacks; rows stored before show null in them."""
+    known = {c.name.lower() for c in spark.catalog.listColumns(name)}
+    missing = StructType([f for f in columns if f.name.lower() not in known])
+    if missing.fields:
+        spark.sql(f"ALTER TABLE {_quote_ident(name)} ADD COLUMNS ({_columns_ddl(missing)})")
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a table, after refreshing its cached file listing.
 

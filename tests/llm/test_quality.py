@@ -19,7 +19,8 @@ def test_sparse_sites_are_shrunk(spark):
     site = {(r.host, r.path): r.site_quality for r in got.collect()}
     average = np.mean([r[2] for r in rows])
     assert site["a", "x"] > 0.85 and site["b", "x"] < 0.15
-    assert average < site["c", "x"] < 0.9 and site["b", "x"] < site["b", "y"] < 0.9
+    # A site's only document is not evidence of its own site.
+    assert abs(site["c", "x"] - average) < 1e-9 and site["b", "x"] < site["b", "y"] < 0.9
     assert len(site) == 5
 
 

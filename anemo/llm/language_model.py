@@ -21,7 +21,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anemo.llm.text import lower_ascii, word_array
 from anemo.session import checkpoint_root, run_folder
 
 #: Ends every document.  No word holds a blank, so it cannot be mistaken for one.
@@ -36,6 +35,8 @@ FEATURES = ((1,), (1, 2), (2,), (3,), (4,))
 #: Words are grouped by how often they stand near each of so many most frequent words.
 COMMON = 64
 ROUNDS, BATCH, RATE = 3, 1024, 0.3
+#: Gradients of so many tokens or fewer are summed for many rows of the weights at once.
+SHORT = 8
 #: So many tasks' weights are merged at a time.
 FAN_IN = 16
 SLICE_BYTES = 8 << 20
@@ -59,9 +60,17 @@ class Vocabulary(NamedTuple):
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (hash) and ``count`` over all tokens, document ends included."""
-    text = lower_ascii(F.coalesce(F.col("text"), F.lit("")))
-    found = docs.select(F.explode(F.concat(word_array(text), F.array(F.lit(END)))).alias("w")).where("w != ''")
-    return found.groupBy(F.xxhash64("w").alias("word")).count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in _slices(batch.column(0)):
+                hashes, codes, _ = _coded_tokens(texts)
+                found = np.bincount(codes, minlength=len(hashes))
+                used = found > 0
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[used]), pa.array(found[used])], ["word", "n"])
+
+    found = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def learn_vocabulary(counts: DataFrame, share: float = FREQUENT_SHARE) -> Vocabulary:
@@ -74,20 +83,29 @@ def _hash(word: str) -> int:
     return xxhash.xxh64_intdigest(word, 42)
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each text closed by an end, and their bounds."""
+def _coded_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words of all texts, the place of each token's word among them, and the texts' bounds.
+
+    Each text is closed by an end.
+    """
     closed = pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "\n", "")
     split = pc.ascii_split_whitespace(closed)
     found = split.flatten().dictionary_encode()
     # The line break added above leaves one empty string at the end of each list: the end token.
     words = found.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter((_hash(w or END) for w in words), np.uint64, len(words)).view(np.int64)
+    hashes = np.fromiter(map(_hash, (w or END for w in words)), np.uint64, len(words)).view(np.int64)
     codes, bounds = found.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
     # White space before the first word leaves an empty string there too, which is no token.
     empty = np.array([not w for w in words], bool)[codes] if len(words) else np.zeros(0, bool)
     empty[bounds[1:] - 1] = False
     kept = np.concatenate([[0], np.cumsum(~empty)])
-    return hashes[codes[~empty]], kept[bounds]
+    return hashes, codes[~empty], kept[bounds]
+
+
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, each text closed by an end, and their bounds."""
+    hashes, codes, bounds = _coded_tokens(texts)
+    return hashes[codes], bounds
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -125,20 +143,27 @@ class Model(NamedTuple):
     bias: np.ndarray
     weights: np.ndarray
 
-    def class_logs(self, rows: np.ndarray) -> np.ndarray:
-        """Natural log probability of every class for tokens with these feature rows."""
-        scores = self.weights[rows[0]] + self.bias
+    def room(self) -> np.ndarray:
+        """Two tables for the classes of up to ``BATCH`` tokens.  New ones for each batch would cost more than the sums in them."""
+        return np.empty((2, BATCH, self.weights.shape[1]), np.float32)
+
+    def class_logs(self, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Natural log probability of every class for tokens with these feature rows, in the first table of ``room``."""
+        scores, other = room[:, : rows.shape[1]]
+        self.weights.take(rows[0], axis=0, out=scores, mode="clip")
+        scores += self.bias
         for row in rows[1:]:
-            scores += self.weights[row]
+            scores += self.weights.take(row, axis=0, out=other, mode="clip")
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        scores -= np.log(np.exp(scores, out=other).sum(axis=1, keepdims=True))
+        return scores
 
     def score(self, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """log10 probability of each token; for other words, that of their class."""
-        out = np.empty(len(ids))
-        for at in range(0, len(ids), 1 << 14):
-            part = slice(at, at + (1 << 14))
-            logs = self.class_logs(rows[:, part])
+        out, room = np.empty(len(ids)), self.room()
+        for at in range(0, len(ids), BATCH):
+            part = slice(at, at + BATCH)
+            logs = self.class_logs(rows[:, part], room)
             out[part] = logs[np.arange(len(logs)), self.classes[ids[part]]] / np.log(10) + self.shares[ids[part]]
         return out
 
@@ -151,11 +176,13 @@ def near_common(ids: np.ndarray, bounds: np.ndarray, column: np.ndarray) -> np.n
     place = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
     frequent = len(column) - 1
     table = np.zeros(frequent * COMMON, np.int64)
+    number, known = column.astype(np.int8)[ids], ids < frequent
     for gap in (1, 2, 3, 4):
         inside = place[gap:] >= gap
-        later, earlier = ids[gap:][inside], ids[:-gap][inside]
-        for word, near in ((later, column[earlier]), (earlier, column[later])):
-            used = (word < frequent) & (near >= 0)
+        later, earlier = slice(gap, None), slice(None, -gap)
+        for here, there in ((later, earlier), (earlier, later)):
+            used = np.flatnonzero(inside & known[here] & (number[there] >= 0))
+            word, near = ids[here], number[there]
             table += np.bincount(word[used] * np.int64(COMMON) + near[used], minlength=len(table))
     return table
 
@@ -206,11 +233,34 @@ def _learn_classes(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return cluster_words(table.reshape(frequent, COMMON), vocabulary.counts, common)
 
 
+def sum_runs(values: np.ndarray, at: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum ``values[at]`` over runs of ``at``, those of more than ``SHORT`` rows first.
+
+    The sums come in the order of the runs given, which is by falling size for the short ones.
+    """
+    long = np.count_nonzero(sizes > SHORT)
+    sums = values.take(at[starts], axis=0)
+    # Short runs are many: all their second rows are added at once, then all third ones, and so on.
+    rest = values.take(at[starts[long:] + 1], axis=0)
+    for nth in range(2, SHORT):
+        stop = np.count_nonzero(sizes > nth)
+        rest[: stop - long] += values.take(at[starts[long:stop] + nth], axis=0)
+    sums[long:] += rest
+    if long:
+        ends = np.cumsum(sizes[:long])
+        places = np.arange(ends[-1]) + np.repeat(starts[:long] - ends + sizes[:long], sizes[:long])
+        np.add.reduceat(values.take(at[places], axis=0), ends - sizes[:long], axis=0, out=sums[:long])
+    return sums
+
+
 class Learner:
     """Gradient steps of one task; ``seen`` counts the tokens that spoke through each row."""
 
     def __init__(self, model: Model, seed: int):
         self.model = model._replace(weights=model.weights.copy())
+        # Rows are written back as single values, which is faster than class by class.
+        self.whole_rows = self.model.weights.view(f"V{self.model.weights[0].nbytes}").ravel()
+        self.moved = np.empty((BATCH * len(FEATURES), self.model.weights.shape[1]), np.float32)
         self.squares = np.full(len(model.weights), 1e-2, np.float32)
         self.seen = np.zeros(len(model.weights))
         self.rng = np.random.default_rng(seed)
@@ -219,20 +269,39 @@ class Learner:
         """One pass over some documents, their tokens in random order."""
         weights, rows, classes = self.model.weights, feature_rows(ids, bounds), self.model.classes[ids]
         self.seen += np.bincount(rows.ravel(), minlength=len(weights))
-        order = self.rng.permutation(len(ids))
+        order, by_token, room = self.rng.permutation(len(ids)), rows.T.astype(np.uint16, order="C"), self.model.room()
         for at in range(0, len(ids), BATCH):
             batch = order[at: at + BATCH]
-            error = np.exp(self.model.class_logs(rows[:, batch]))
+            spoke = by_token.take(batch, axis=0).T.astype(np.int64, order="C")
+            logs = self.model.class_logs(spoke, room)
+            error = np.exp(logs, out=logs)
             error[np.arange(len(batch)), classes[batch]] -= 1
-            # The errors of all tokens that share a row stand together, so they are summed in one go.
-            spoke = rows[:, batch].ravel().astype(np.uint16)
-            by_row = np.argsort(spoke, kind="stable")
-            spoke = spoke[by_row]
-            starts = np.flatnonzero(np.concatenate([[True], spoke[1:] != spoke[:-1]]))
-            gradient = np.add.reduceat(error[by_row % len(batch)], starts, axis=0)
-            used = spoke[starts]
-            self.squares[used] += (gradient**2).mean(axis=1)
-            weights[used] -= RATE * gradient / np.sqrt(self.squares[used])[:, None] / len(FEATURES)
+            squares = np.square(error, out=room[1, : len(batch)]).mean(axis=1)
+            # Most rows spoke for one token only; the errors of tokens that share a row are summed.
+            spoke = spoke.ravel()
+            alone = np.bincount(spoke, minlength=len(weights))[spoke] == 1
+            single, shared = np.flatnonzero(alone), np.flatnonzero(~alone)
+            if len(shared):
+                key = spoke[shared].astype(np.uint16)
+                by_row = np.argsort(key, kind="stable")
+                starts = np.flatnonzero(np.diff(key[by_row], prepend=key[by_row[0]] ^ 1))
+                sizes = np.diff(starts, append=len(key))
+                falling = np.argsort(SHORT + 1 - np.minimum(sizes, SHORT + 1), kind="stable")
+                gradient = sum_runs(error, shared[by_row] % len(batch), starts[falling], sizes[falling])
+                self._step(spoke[shared[by_row[starts[falling]]]], gradient, np.square(gradient).mean(axis=1))
+            tokens = single % len(batch)
+            self._step(spoke[single], error.take(tokens, axis=0), squares[tokens])
+
+    def _step(self, rows: np.ndarray, gradient: np.ndarray, squares: np.ndarray) -> None:
+        """Move distinct rows of the weights against their gradient, which is overwritten."""
+        squares += self.squares[rows]
+        self.squares[rows] = squares
+        gradient *= RATE
+        gradient /= np.sqrt(squares)[:, None]
+        gradient /= len(FEATURES)
+        moved = self.model.weights.take(rows, axis=0, out=self.moved[: len(rows)], mode="clip")
+        moved -= gradient
+        np.put(self.whole_rows, rows, moved.view(self.whole_rows.dtype).ravel())
 
 
 def _merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
@@ -261,8 +330,8 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary) -> Model:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in _slices(batch.column(1)):
-                hashes, bounds = tokens_of(texts)
-                ids = words.value.find(hashes).astype(np.int32)
+                hashes, codes, bounds = _coded_tokens(texts)
+                ids = words.value.find(hashes).astype(np.int32)[codes]
                 parts = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(parts, pa.binary())], ["turn", "ids"])
 
@@ -332,15 +401,15 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None) -> DataFr
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for start, texts in _slices(batch.column(2)):
-                hashes, bounds = tokens_of(texts)
-                ids = words.find(hashes)
+                hashes, codes, bounds = _coded_tokens(texts)
+                ids = words.find(hashes)[codes]
                 rare = ids == frequent
                 sums = lambda values: np.add.reduceat(values, bounds[:-1])
                 rare_bounds = np.concatenate([[0], np.cumsum(rare)])[bounds].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + len(texts))), batch.column(0).slice(start, len(texts)), batch.column(1).slice(start, len(texts)),
                     pa.array(np.diff(bounds)), pa.array(sums((~rare).astype(np.int64))), pa.array(sums(base[ids])),
-                    pa.array(sums(model.score(ids, feature_rows(ids, bounds)))), pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(hashes[rare])),
+                    pa.array(sums(model.score(ids, feature_rows(ids, bounds)))), pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(hashes[codes[rare]])),
                 ], ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"])
                 row += len(texts)
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
-ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -19,10 +18,6 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
-
-
 def word_array(text: Column) -> Column:
     """The words of a text; splitting can leave empty strings at both ends."""
     return F.split(text, SPACE + "+")

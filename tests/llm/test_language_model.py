@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from anemo.llm.language_model import _hash, count_words, evaluate_language_model, feature_rows, learn_vocabulary, tokens_of, train_model
+from anemo.llm.language_model import SHORT, _hash, count_words, evaluate_language_model, feature_rows, learn_vocabulary, sum_runs, tokens_of, train_model
 
 
 def held_out(doc):
@@ -61,3 +61,12 @@ def test_every_document_reaches_the_weights(spark):
     model = train_model(docs, vocabulary)
     hashes, bounds = tokens_of(pa.array(texts))
     assert model.weights[feature_rows(vocabulary.find(hashes), bounds)].any(axis=2).all()
+
+
+def test_gradients_of_shared_rows_are_summed():
+    rng = np.random.default_rng(1)
+    sizes = np.array([40, 3 * SHORT, SHORT, SHORT, 5, 3, 2, 2])
+    values, at, starts = rng.random((60, 3), np.float32), rng.integers(0, 60, sizes.sum()), np.cumsum(sizes) - sizes
+    for first, last in ((0, 8), (0, 2), (2, 8), (6, 8)):
+        wanted = [values[at[a: a + n]].sum(axis=0) for a, n in zip(starts[first:last], sizes[first:last])]
+        assert sum_runs(values, at, starts[first:last], sizes[first:last]) == pytest.approx(np.array(wanted), rel=1e-5)

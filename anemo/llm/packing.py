@@ -75,12 +75,11 @@ def tokenize(docs: DataFrame, vocabulary: str) -> DataFrame:
     return rows.mapInArrow(run, ", ".join(["doc_id long, ids binary", *[f"{c} {k}" for c, k in PLACE.items() if c in docs.columns]]))
 
 
-def _terms(ids: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Distinct ids in order; ``seen`` is a blank mark for each id of the vocabulary."""
-    seen[ids] = True
-    terms = np.flatnonzero(seen)
-    seen[terms] = False
-    return terms
+def count_terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids in order, and how often each occurs.  The work depends on the document alone, not on the vocabulary."""
+    ids = np.sort(ids)
+    bounds = np.flatnonzero(np.concatenate([[len(ids) > 0], ids[1:] != ids[:-1], [True]]))
+    return ids[bounds[:-1]].astype(np.int64), bounds[1:] - bounds[:-1]
 
 
 def document_frequencies(tokenized: DataFrame, vocabulary_size: int) -> tuple[np.ndarray, int, float]:
@@ -90,11 +89,11 @@ def document_frequencies(tokenized: DataFrame, vocabulary_size: int) -> tuple[np
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, found = np.zeros(vocabulary_size, bool), np.zeros(vocabulary_size + 2, np.int64)
+        found = np.zeros(vocabulary_size + 2, np.int64)
         for batch in one_by_one(batches):
             for ids in batch.column(0):
                 ids = np.frombuffer(ids.as_buffer(), "<u4")
-                found[_terms(ids, seen)] += 1
+                found[count_terms(ids)[0]] += 1
                 found[-2:] += (1, len(ids))
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["id", "n"])
@@ -105,11 +104,10 @@ def document_frequencies(tokenized: DataFrame, vocabulary_size: int) -> tuple[np
     return counts[:-2], int(counts[-2]), counts[-1] / max(counts[-2], 1)
 
 
-def _term_weights(ids: np.ndarray, terms: np.ndarray, idf: np.ndarray, mean_length: float, at: np.ndarray) -> np.ndarray:
-    """BM25 weights of a document's distinct terms; ``at`` is room for a number for each id."""
-    at[terms] = np.arange(len(terms))
-    often = np.bincount(at[ids], minlength=len(terms))
-    return idf[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(ids) / max(mean_length, 1)))
+def _weighted_terms(ids: np.ndarray, idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
+    """A document's distinct terms and their BM25 weights."""
+    terms, often = count_terms(ids)
+    return terms, idf[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(ids) / max(mean_length, 1)))
 
 
 def with_place(docs: DataFrame) -> DataFrame:
@@ -132,12 +130,11 @@ class LexicalIndex:
     """A BM25 inverted index over the documents of one shard."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        seen = np.zeros(len(idf), bool)
-        self.terms = [_terms(ids, seen) for ids in docs]
-        at = np.zeros(len(idf), np.int64)
-        weights = []
-        for ids, terms in zip(docs, self.terms):
-            weights.append(_term_weights(ids, terms, idf, mean_length, at))
+        self.terms, weights = [], []
+        for ids in docs:
+            terms, weight = _weighted_terms(ids, idf, mean_length)
+            self.terms.append(terms)
+            weights.append(weight)
         sizes = [len(t) for t in self.terms]
         term = np.concatenate([*self.terms, np.empty(0, np.int64)])
         order = np.argsort(term, kind="stable")
@@ -223,13 +220,12 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     common = np.where(found >= shard_tokens / max(mean_length + 1, 1) / 2, found, 0) > 0
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, at = np.zeros(size, bool), np.zeros(size, np.int64)
         for batch in one_by_one(batches):
             leading = np.full((3, len(batch)), -1)
             for i, data in enumerate(batch.column(1)):
                 ids = np.frombuffer(data.as_buffer(), "<u4")
-                terms = _terms(ids, seen)
-                weights = np.where(common[terms], _term_weights(ids, terms, idf.value, mean_length, at), 0)
+                terms, weights = _weighted_terms(ids, idf.value, mean_length)
+                weights = np.where(common[terms], weights, 0)
                 best = terms[np.argsort(-weights, kind="stable")[: min(3, np.count_nonzero(weights))]]
                 leading[: len(best), i] = best
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, leading)], ["doc_id", "ids", "span", "first", "second", "third"])

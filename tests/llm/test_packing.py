@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from anemo.llm.packing import LexicalIndex, fill_windows, pack_documents
+from anemo.llm.packing import LexicalIndex, count_terms, fill_windows, pack_documents
 from anemo.llm.tokens import WordTokenizer, vocabulary_path
 
 ODD_TEXTS = [
@@ -88,6 +88,12 @@ def test_scores_match_bm25():
         assert index.scores(i) == pytest.approx(wanted)
 
 
+def test_terms_are_counted_without_room_for_the_vocabulary():
+    for ids in ([], [7], [2**32 - 1, 5, 0, 5, 2**32 - 1, 5]):
+        terms, often = count_terms(np.array(ids, "<u4"))
+        assert list(zip(terms.tolist(), often.tolist())) == sorted((i, ids.count(i)) for i in set(ids))
+
+
 def test_vocabulary_folder_is_a_parameter(tmp_path):
     assert os.path.dirname(vocabulary_path(str(tmp_path))) == str(tmp_path)
 

@@ -39,7 +39,10 @@ ROUNDS, BATCH, RATE = 3, 1024, 0.3
 SHORT = 8
 #: So many tasks' weights are merged at a time.
 FAN_IN = 16
-SLICE_BYTES = 8 << 20
+#: So much text is split into words at a time, and so many bytes of word numbers are learned from in one random order.
+TEXT_BYTES, SLICE_BYTES = 2 << 20, 8 << 20
+#: Features and neighbours are found for about so many tokens at a time: getting memory for all would take longer than the work.
+GROUP_TOKENS = 1 << 13
 
 
 class Vocabulary(NamedTuple):
@@ -108,12 +111,12 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[codes], bounds
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Parts of a column with a bounded number of bytes, or one row."""
+def _slices(texts: pa.Array, most: int = TEXT_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of a column with a bounded number of bytes, or one row, and where they start."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64))
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES)))
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most)))
         yield start, texts.slice(start, stop - start)
         start = stop
 
@@ -135,6 +138,15 @@ def feature_rows(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array(rows)
 
 
+def _groups(bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First and last place of a few documents' tokens, and the documents' bounds between them."""
+    start = 0
+    while start < len(bounds) - 1:
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + GROUP_TOKENS, "right")) - 1)
+        yield bounds[start], bounds[stop], bounds[start: stop + 1] - bounds[start]
+        start = stop
+
+
 class Model(NamedTuple):
     """``classes`` and ``shares`` (log10) of the frequent words; the last class has all others."""
 
@@ -147,44 +159,52 @@ class Model(NamedTuple):
         """Two tables for the classes of up to ``BATCH`` tokens.  New ones for each batch would cost more than the sums in them."""
         return np.empty((2, BATCH, self.weights.shape[1]), np.float32)
 
-    def class_logs(self, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """Natural log probability of every class for tokens with these feature rows, in the first table of ``room``."""
-        scores, other = room[:, : rows.shape[1]]
+    def class_odds(self, rows: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score of every class for tokens with these feature rows, its exponential, and each token's sum of those.
+
+        Both tables are in ``room``.
+        """
+        scores, odds = room[:, : rows.shape[1]]
         self.weights.take(rows[0], axis=0, out=scores, mode="clip")
         scores += self.bias
         for row in rows[1:]:
-            scores += self.weights.take(row, axis=0, out=other, mode="clip")
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores, out=other).sum(axis=1, keepdims=True))
-        return scores
-
-    def score(self, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            scores += self.weights.take(row, axis=0, out=odds, mode="clip")
+        with np.errstate(over="ignore"):
+            sums = np.einsum("ij->i", np.exp(scores, out=odds))
+        # Only scores far from zero must be moved there first.
+        if not 1e-20 < sums.min() <= sums.max() < 1e20:
+            scores -= scores.max(axis=1, keepdims=True)
+            sums = np.exp(scores, out=odds).sum(axis=1)
+        return scores, odds, sums
+
+    def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """log10 probability of each token; for other words, that of their class."""
         out, room = np.empty(len(ids)), self.room()
-        for at in range(0, len(ids), BATCH):
-            part = slice(at, at + BATCH)
-            logs = self.class_logs(rows[:, part], room)
-            out[part] = logs[np.arange(len(logs)), self.classes[ids[part]]] / np.log(10) + self.shares[ids[part]]
+        for start, stop, inside in _groups(bounds):
+            rows = feature_rows(ids[start:stop], inside)
+            for at in range(start, stop, BATCH):
+                words = ids[at: min(at + BATCH, stop)]
+                scores, _, sums = self.class_odds(rows[:, at - start: at - start + BATCH], room)
+                logs = scores[np.arange(len(words)), self.classes[words]] - np.log(sums)
+                out[at: at + len(words)] = logs / np.log(10) + self.shares[words]
         return out
 
 
-def near_common(ids: np.ndarray, bounds: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """How often each frequent word stands up to four words from each common one, as a flat table.
+def add_near_common(table: np.ndarray, ids: np.ndarray, bounds: np.ndarray, column: np.ndarray) -> None:
+    """Add how often each frequent word stands up to four words from each common one to a flat table.
 
     ``column`` has the number of each word among the common ones, or -1.
     """
     place = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
-    frequent = len(column) - 1
-    table = np.zeros(frequent * COMMON, np.int64)
-    number, known = column.astype(np.int8)[ids], ids < frequent
+    number, known = column[ids], ids < len(column) - 1
+    common = number >= 0
     for gap in (1, 2, 3, 4):
         inside = place[gap:] >= gap
         later, earlier = slice(gap, None), slice(None, -gap)
         for here, there in ((later, earlier), (earlier, later)):
-            used = np.flatnonzero(inside & known[here] & (number[there] >= 0))
-            word, near = ids[here], number[there]
-            table += np.bincount(word[used] * np.int64(COMMON) + near[used], minlength=len(table))
-    return table
+            used = np.flatnonzero(inside & known[here] & common[there])
+            cells = ids[here][used] * np.int64(COMMON) + number[there][used]
+            np.add.at(table, cells, np.ones(len(cells), table.dtype))
 
 
 def cluster_words(table: np.ndarray, seen: np.ndarray, common: np.ndarray, classes: int = CLASSES) -> np.ndarray:
@@ -206,7 +226,7 @@ def cluster_words(table: np.ndarray, seen: np.ndarray, common: np.ndarray, class
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word numbers of stored documents and the documents' bounds, a bounded number at a time."""
     for batch in batches:
-        for _, part in _slices(batch.column(0)):
+        for _, part in _slices(batch.column(0), SLICE_BYTES):
             lengths = pc.binary_length(part).to_numpy() // 4
             yield np.frombuffer(b"".join(part.to_pylist()), np.int32), np.concatenate([[0], np.cumsum(lengths)])
 
@@ -221,7 +241,8 @@ def _learn_classes(encoded: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(frequent * COMMON, np.int64)
         for ids, bounds in _documents(batches):
-            table += near_common(ids, bounds, column)
+            for start, stop, inside in _groups(bounds):
+                add_near_common(table, ids[start:stop], inside, column)
         cells = np.flatnonzero(table)
         for at in range(0, len(cells), 1 << 16):
             part = cells[at: at + (1 << 16)]
@@ -241,11 +262,8 @@ def sum_runs(values: np.ndarray, at: np.ndarray, starts: np.ndarray, sizes: np.n
     long = np.count_nonzero(sizes > SHORT)
     sums = values.take(at[starts], axis=0)
     # Short runs are many: all their second rows are added at once, then all third ones, and so on.
-    rest = values.take(at[starts[long:] + 1], axis=0)
-    for nth in range(2, SHORT):
-        stop = np.count_nonzero(sizes > nth)
-        rest[: stop - long] += values.take(at[starts[long:stop] + nth], axis=0)
-    sums[long:] += rest
+    for nth, stop in enumerate(len(sizes) - np.cumsum(np.bincount(np.minimum(sizes, SHORT), minlength=SHORT))[1:SHORT], 1):
+        sums[long:stop] += values.take(at[starts[long:stop] + nth], axis=0)
     if long:
         ends = np.cumsum(sizes[:long])
         places = np.arange(ends[-1]) + np.repeat(starts[:long] - ends + sizes[:long], sizes[:long])
@@ -267,41 +285,37 @@ class Learner:
 
     def update(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """One pass over some documents, their tokens in random order."""
-        weights, rows, classes = self.model.weights, feature_rows(ids, bounds), self.model.classes[ids]
-        self.seen += np.bincount(rows.ravel(), minlength=len(weights))
-        order, by_token, room = self.rng.permutation(len(ids)), rows.T.astype(np.uint16, order="C"), self.model.room()
+        # Feature rows and class of a token lie side by side, so that one look finds them.
+        by_token = np.empty((len(ids), len(FEATURES) + 1), np.uint16)
+        for start, stop, inside in _groups(bounds):
+            rows = feature_rows(ids[start:stop], inside)
+            self.seen += np.bincount(rows.ravel(), minlength=len(self.seen))
+            by_token[start:stop, :-1], by_token[start:stop, -1] = rows.T, self.model.classes[ids[start:stop]]
+        order, room = self.rng.permutation(np.arange(len(ids), dtype=np.int32)), self.model.room()
         for at in range(0, len(ids), BATCH):
-            batch = order[at: at + BATCH]
-            spoke = by_token.take(batch, axis=0).T.astype(np.int64, order="C")
-            logs = self.model.class_logs(spoke, room)
-            error = np.exp(logs, out=logs)
-            error[np.arange(len(batch)), classes[batch]] -= 1
-            squares = np.square(error, out=room[1, : len(batch)]).mean(axis=1)
-            # Most rows spoke for one token only; the errors of tokens that share a row are summed.
-            spoke = spoke.ravel()
-            alone = np.bincount(spoke, minlength=len(weights))[spoke] == 1
-            single, shared = np.flatnonzero(alone), np.flatnonzero(~alone)
-            if len(shared):
-                key = spoke[shared].astype(np.uint16)
-                by_row = np.argsort(key, kind="stable")
-                starts = np.flatnonzero(np.diff(key[by_row], prepend=key[by_row[0]] ^ 1))
-                sizes = np.diff(starts, append=len(key))
-                falling = np.argsort(SHORT + 1 - np.minimum(sizes, SHORT + 1), kind="stable")
-                gradient = sum_runs(error, shared[by_row] % len(batch), starts[falling], sizes[falling])
-                self._step(spoke[shared[by_row[starts[falling]]]], gradient, np.square(gradient).mean(axis=1))
-            tokens = single % len(batch)
-            self._step(spoke[single], error.take(tokens, axis=0), squares[tokens])
-
-    def _step(self, rows: np.ndarray, gradient: np.ndarray, squares: np.ndarray) -> None:
-        """Move distinct rows of the weights against their gradient, which is overwritten."""
-        squares += self.squares[rows]
+            batch = by_token.take(order[at: at + BATCH], axis=0).T.astype(np.int64, order="C")
+            self._step(batch[:-1], batch[-1], room)
+
+    def _step(self, spoke: np.ndarray, classes: np.ndarray, room: np.ndarray) -> None:
+        """Move the weights that spoke for some tokens against their gradient."""
+        _, error, sums = self.model.class_odds(spoke, room)
+        error /= sums[:, None]
+        tokens = np.arange(len(classes))
+        error[tokens, classes] -= 1
+        # The errors of tokens that share a row are summed.
+        by_row = np.argsort(spoke.astype(np.uint16), axis=None, kind="stable")
+        key = spoke.ravel()[by_row]
+        edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
+        starts, sizes = edges[:-1], edges[1:] - edges[:-1]
+        falling = np.argsort((SHORT + 1 - np.minimum(sizes, SHORT + 1)).astype(np.uint8), kind="stable")
+        starts, sizes = starts[falling], sizes[falling]
+        gradient, rows = sum_runs(error, np.tile(tokens, len(spoke))[by_row], starts, sizes), key[starts]
+        squares = self.squares[rows] + np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
         self.squares[rows] = squares
-        gradient *= RATE
-        gradient /= np.sqrt(squares)[:, None]
-        gradient /= len(FEATURES)
+        gradient *= (RATE / len(FEATURES) / np.sqrt(squares))[:, None]
         moved = self.model.weights.take(rows, axis=0, out=self.moved[: len(rows)], mode="clip")
         moved -= gradient
-        np.put(self.whole_rows, rows, moved.view(self.whole_rows.dtype).ravel())
+        self.whole_rows[rows] = moved.view(self.whole_rows.dtype).ravel()
 
 
 def _merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
@@ -409,7 +423,7 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None) -> DataFr
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + len(texts))), batch.column(0).slice(start, len(texts)), batch.column(1).slice(start, len(texts)),
                     pa.array(np.diff(bounds)), pa.array(sums((~rare).astype(np.int64))), pa.array(sums(base[ids])),
-                    pa.array(sums(model.score(ids, feature_rows(ids, bounds)))), pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(hashes[codes[rare]])),
+                    pa.array(sums(model.score(ids, bounds))), pa.ListArray.from_arrays(pa.array(rare_bounds), pa.array(hashes[codes[rare]])),
                 ], ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"])
                 row += len(texts)
 

@@ -6,7 +6,24 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from anemo.llm.language_model import SHORT, _hash, count_words, evaluate_language_model, feature_rows, learn_vocabulary, sum_runs, tokens_of, train_model
+from anemo.llm.language_model import (
+    CLASSES,
+    FEATURE_ROWS,
+    FEATURES,
+    GROUP_TOKENS,
+    RATE,
+    SHORT,
+    Learner,
+    Model,
+    _hash,
+    count_words,
+    evaluate_language_model,
+    feature_rows,
+    learn_vocabulary,
+    sum_runs,
+    tokens_of,
+    train_model,
+)
 
 
 def held_out(doc):
@@ -70,3 +87,45 @@ def test_gradients_of_shared_rows_are_summed():
     for first, last in ((0, 8), (0, 2), (2, 8), (6, 8)):
         wanted = [values[at[a: a + n]].sum(axis=0) for a, n in zip(starts[first:last], sizes[first:last])]
         assert sum_runs(values, at, starts[first:last], sizes[first:last]) == pytest.approx(np.array(wanted), rel=1e-5)
+
+
+def test_rows_of_one_token_are_runs_too():
+    values, at = np.random.default_rng(2).random((9, 3), np.float32), np.arange(9)[::-1]
+    starts, sizes = np.array([0, 3, 5, 7, 8]), np.array([3, 2, 2, 1, 1])
+    wanted = [values[at[a: a + n]].sum(axis=0) for a, n in zip(starts, sizes)]
+    assert sum_runs(values, at, starts, sizes) == pytest.approx(np.array(wanted), rel=1e-5)
+
+
+def some_model(rng, spread):
+    classes = np.append(rng.integers(0, CLASSES, 50), CLASSES)
+    bias, weights = rng.normal(size=CLASSES + 1), rng.normal(size=(FEATURE_ROWS, CLASSES + 1)) * spread
+    return Model(classes, np.zeros(51), bias.astype(np.float32), weights.astype(np.float32))
+
+
+def class_logs(model, rows):
+    scores = model.bias + model.weights.astype(float)[rows].sum(axis=0)
+    top = scores.max(axis=1, keepdims=True)
+    return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+
+
+@pytest.mark.parametrize("spread", [1, 100])
+def test_scores_are_those_of_a_softmax(spread):
+    rng = np.random.default_rng(3)
+    bounds = np.array([0, 1000, 1000, 3000, 3000 + 2 * GROUP_TOKENS, 3001 + 2 * GROUP_TOKENS])
+    model, ids = some_model(rng, spread), rng.integers(0, 51, bounds[-1])
+    wanted = class_logs(model, feature_rows(ids, bounds))[np.arange(len(ids)), model.classes[ids]] / np.log(10)
+    assert model.score(ids, bounds) == pytest.approx(wanted, rel=1e-4, abs=1e-4)
+
+
+def test_one_step_follows_the_summed_gradient():
+    rng = np.random.default_rng(4)
+    model, ids, bounds = some_model(rng, 1), rng.integers(0, 51, 600), np.array([0, 200, 600])
+    learner, rows = Learner(model, 0), feature_rows(ids, bounds)
+    learner.update(ids, bounds)
+    error = np.exp(class_logs(model, rows))
+    error[np.arange(600), model.classes[ids]] -= 1
+    gradient = np.zeros(model.weights.shape)
+    for row in rows:
+        np.add.at(gradient, row, error)
+    moved = RATE * gradient / np.sqrt(1e-2 + np.square(gradient).mean(axis=1, keepdims=True)) / len(FEATURES)
+    assert learner.model.weights == pytest.approx(model.weights - moved, abs=1e-4)
